@@ -222,23 +222,29 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
 def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (most extreme values inside the fences) and outlier count."""
     by = list(by)
-    data = df.select(*[col(b) for b in by], present_value(df, value).cast("double").alias("value")).where(
-        F.col("value").isNotNull())
-    quart = quantile_columns(data, "value", _QUARTILES, by)
+    data = df.select(*[col(b) for b in by], present_value(df, value).cast("double").alias("value"))
+    return box_stats_long(data, "value", by, k)
+
+
+def box_stats_long(data: DataFrame, value: str = "value", by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
+    """``box_stats`` of a long table, one group per ``by`` (e.g. ``column_name``)."""
+    by = list(by)
+    data = data.where(F.col(value).isNotNull())
+    quart = quantile_columns(data, value, _QUARTILES, by)
     iqr = F.col("p75") - F.col("p25")
     quart = quart.withColumn("_lf", F.col("p25") - F.lit(k) * iqr).withColumn("_uf", F.col("p75") + F.lit(k) * iqr)
     if by:
         joined = null_safe_join(data, quart, by)
     else:
         one = quart.first()
-        joined = data.select("*", *[F.lit(one[c]).cast("double").alias(c) for c in quart.columns])
-    inside = (F.col("value") >= F.col("_lf")) & (F.col("value") <= F.col("_uf"))
-    agg = joined.groupBy(*by).agg(
+        joined = data.select("*", *[F.lit(one[c] if one else None).cast("double").alias(c) for c in quart.columns])
+    x = F.col(value)
+    inside = (x >= F.col("_lf")) & (x <= F.col("_uf"))
+    return joined.groupBy(*by).agg(
         F.first("p25").alias("p25"), F.first("p50").alias("p50"), F.first("p75").alias("p75"),
-        F.min(F.when(F.col("value") >= F.col("_lf"), F.col("value"))).alias("lower_whisker"),
-        F.max(F.when(F.col("value") <= F.col("_uf"), F.col("value"))).alias("upper_whisker"),
+        F.min(F.when(x >= F.col("_lf"), x)).alias("lower_whisker"),
+        F.max(F.when(x <= F.col("_uf"), x)).alias("upper_whisker"),
         F.sum((~inside).cast("long")).alias("outliers"))
-    return agg
 
 
 def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -284,29 +290,37 @@ def pair_density(df: DataFrame, x: str, y: str, bins: int = 25) -> DataFrame:
 
 
 def qq_points(df: DataFrame, value: str) -> DataFrame:
-    """Ordered values against normal quantiles at Filliben positions, with the line.
+    """Ordered values against normal quantiles at Filliben positions, with the line."""
+    long = df.select(F.lit(value).alias("column_name"), present_value(df, value).cast("double").alias("value"))
+    return qq_points_long(long).drop("column_name")
+
+
+def qq_points_long(long: DataFrame) -> DataFrame:
+    """QQ points of every ``column_name`` group of a long ``(column_name, value)`` table.
 
     Ranks come from counts per distinct value and a distributed running total; every
-    copy of a value gets its own consecutive rank.
+    copy of a value gets its own consecutive rank.  The least-squares line of the
+    ordered values on the normal quantiles and r repeat on every row of a column.
     """
-    data = df.select(present_value(df, value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = data.groupBy("v").agg(F.count(F.lit(1)).alias("_c"))
-    rt = running_total(counts, ["v"], "_c", (), "_cum")
-    n = rt.agg(F.max("_cum")).first()[0] or 0
-    ranks = rt.select(F.col("v").alias("ordered"),
-                      F.explode(F.sequence(F.col("_cum") - F.col("_c") + 1, F.col("_cum"))).alias("i"))
-    mn = 0.5 ** (1.0 / n) if n else 0.0
-    pos = (F.when(F.col("i") == n, F.lit(mn))
-           .when(F.col("i") == 1, F.lit(1.0 - mn))
-           .otherwise((F.col("i") - F.lit(0.3175)) / F.lit(n + 0.365)))
+    data = long.where(F.col("value").isNotNull())
+    counts = data.groupBy("column_name", F.col("value").alias("v")).agg(F.count(F.lit(1)).alias("_c"))
+    rt = running_total(counts, ["v"], "_c", ["column_name"], "_cum")
+    sizes = rt.groupBy("column_name").agg(F.max("_cum").alias("_n"))
+    ranks = rt.join(sizes, "column_name").select(
+        "column_name", "_n", F.col("v").alias("ordered"),
+        F.explode(F.sequence(F.col("_cum") - F.col("_c") + 1, F.col("_cum"))).alias("i"))
+    n = F.col("_n").cast("double")
+    mn = F.pow(F.lit(0.5), F.lit(1.0) / n)
+    pos = (F.when(F.col("i") == F.col("_n"), mn)
+           .when(F.col("i") == 1, F.lit(1.0) - mn)
+           .otherwise((F.col("i") - F.lit(0.3175)) / (n + F.lit(0.365))))
     pts = ranks.withColumn("theoretical", normal_quantile(pos))
-    line = pts.agg(F.regr_slope("ordered", "theoretical").alias("slope"),
-                   F.regr_intercept("ordered", "theoretical").alias("intercept"),
-                   F.corr("ordered", "theoretical").alias("r")).first()
-    return pts.select(F.col("i").cast("long").alias("i"), "theoretical", "ordered",
-                      F.lit(line["slope"]).cast("double").alias("slope"),
-                      F.lit(line["intercept"]).cast("double").alias("intercept"),
-                      F.lit(line["r"]).cast("double").alias("r"))
+    line = pts.groupBy("column_name").agg(
+        F.regr_slope("ordered", "theoretical").alias("slope"),
+        F.regr_intercept("ordered", "theoretical").alias("intercept"),
+        F.corr("ordered", "theoretical").alias("r"))
+    return pts.join(line, "column_name").select(
+        "column_name", F.col("i").cast("long").alias("i"), "theoretical", "ordered", "slope", "intercept", "r")
 
 
 def word_count(df: DataFrame, column: str = "value", min_count: int = 3,
