@@ -7,7 +7,6 @@ output.  XML uses the reader and writer built into Spark 4.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +41,7 @@ def read_xml(spark: SparkSession, uri: str, schema: T.StructType, row_tag: str =
 
 
 def read_parquet(spark: SparkSession, uri: str, schema: T.StructType | None = None) -> DataFrame:
+    """Parquet files of a folder, with an optional declared schema."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(uri)
 
@@ -69,10 +69,6 @@ def lookup_table(spark: SparkSession, rows: Sequence[tuple], schema: str | T.Str
     return spark.createDataFrame(list(rows), schema)
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(path) if "://" not in path or path.startswith("file:") else True
-
-
 def read_folder(spark: SparkSession, folder: str, schema: T.StructType, row_tag: str = "row",
                 formats: Sequence[str] = ("csv", "json", "xml")) -> DataFrame:
     """Every CSV, JSON Lines and XML file of a folder as one table.
@@ -88,11 +84,12 @@ def read_folder(spark: SparkSession, folder: str, schema: T.StructType, row_tag:
             "pathGlobFilter", pattern)
         try:
             if fmt == "csv":
-                df = reader.option("header", "true").csv(folder)
+                df = (reader.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+                      .option("ignoreTrailingWhiteSpace", "false").csv(folder))
             elif fmt == "json":
                 df = reader.json(folder)
             else:
-                df = reader.option("rowTag", row_tag).xml(folder)
+                df = reader.option("rowTag", row_tag).option("ignoreSurroundingSpaces", "false").xml(folder)
         except Exception as err:  # a format without files
             if "PATH_NOT_FOUND" in str(err) or "Unable to infer" in str(err) or "UNABLE_TO_INFER" in str(err):
                 continue
@@ -116,13 +113,18 @@ def concat(*dfs: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, uri: str, single_file: bool = False) -> str:
-    """CSV with header, overwriting.  ``single_file`` gathers one part (small outputs only)."""
+    """CSV with header, overwriting; values are written as they are (no trimming).
+
+    ``single_file`` gathers one part (small outputs only).
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", "true").csv(uri)
+    (out.write.mode("overwrite").option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(uri))
     return uri
 
 
 def write_parquet(df: DataFrame, uri: str, partition_by: Sequence[str] = ()) -> str:
+    """Parquet, overwriting, optionally partitioned."""
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -131,11 +133,13 @@ def write_parquet(df: DataFrame, uri: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_json_lines(df: DataFrame, uri: str) -> str:
+    """One JSON object per line, overwriting."""
     df.write.mode("overwrite").json(uri)
     return uri
 
 
 def write_xml(df: DataFrame, uri: str, row_tag: str = "row", root_tag: str = "root") -> str:
+    """XML as ``<root><row>...</row></root>`` documents, overwriting."""
     df.write.mode("overwrite").option("rowTag", row_tag).option("rootTag", root_tag).xml(uri)
     return uri
 
