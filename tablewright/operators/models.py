@@ -11,6 +11,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, Transformer
 from pyspark.ml.classification import (
@@ -23,6 +24,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from tablewright.functions.columns import col, keyed_normal
 from tablewright.operators.ranking import running_total
@@ -125,17 +127,24 @@ def rbf_feature_params(d: int, gamma: float, n_components: int, seed: int = 42):
 
 
 def rbf_features(df: DataFrame, cols: Sequence[str], w: np.ndarray, b: np.ndarray,
-                 prefix: str = "rff_") -> tuple[DataFrame, list[str]]:
-    """Adds ``sqrt(2/D) cos(W x + b)`` as D column expressions."""
+                 out: str = "features") -> DataFrame:
+    """Adds vector column ``out`` = ``sqrt(2/D) cos(W x + b)``.
+
+    The projection runs in NumPy on Arrow batches (one matrix product per batch),
+    which keeps the plan small however many components there are.
+    """
+    from pyspark.ml.functions import array_to_vector
+
     scale = math.sqrt(2.0 / len(b))
-    exprs, names = [], []
-    for k in range(len(b)):
-        lin = F.lit(float(b[k]))
-        for j, c in enumerate(cols):
-            lin = lin + F.lit(float(w[k, j])) * col(c).cast("double")
-        names.append(f"{prefix}{k}")
-        exprs.append((F.lit(scale) * F.cos(lin)).alias(names[-1]))
-    return df.select("*", *exprs), names
+    w_t = np.ascontiguousarray(w.T)
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def project(*columns: pd.Series) -> pd.Series:
+        x = np.column_stack([c.to_numpy(dtype=float, na_value=0.0) for c in columns])
+        z = scale * np.cos(x @ w_t + b)
+        return pd.Series(list(z))
+
+    return df.withColumn(out, array_to_vector(project(*[col(c).cast("double") for c in cols])))
 
 
 def overall_variance(df: DataFrame, cols: Sequence[str]) -> float:

@@ -496,10 +496,8 @@ def _rbf_fit(table: DataFrame, feats: list[str], seed: int, n_components: int, s
     var = M.overall_variance(data.where(F.col(split_col) == "train"), feats)
     gamma = 1.0 / (len(feats) * var) if var > 0 else 1.0
     w, b = M.rbf_feature_params(len(feats), gamma, n_components, seed)
-    data, names = M.rbf_features(data, feats, w, b)
-    data = data.withColumn("label", F.col("target").cast("double"))
-    pipe = M.Pipeline(stages=[M.assembler(names), LinearSVC(maxIter=100, labelCol="label")])
-    model = pipe.fit(data.where(F.col(split_col) == "train"))
+    data = M.rbf_features(data, feats, w, b).withColumn("label", F.col("target").cast("double"))
+    model = LinearSVC(maxIter=100, labelCol="label").fit(data.where(F.col(split_col) == "train"))
     pred = model.transform(data.where(F.col(split_col) == "test"))
     stats = pred.agg(F.count(F.lit(1)).alias("n"),
                      F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc")).first()
@@ -547,7 +545,7 @@ def cv_grid_search(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Da
     pipe = M.imputed_pipeline(feats, lr, "label")
     grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (n * c) for c in cs]).build()
     ev = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
-    _, means, stds = M.tune(pipe, grid, train, ev, fold_col="fold", seed=seed)
+    _, means, stds = M.tune(pipe, grid, train, ev, fold_col="fold", folds=5, seed=seed)
     best = M.select_best([(str(i), m) for i, m in enumerate(means)])
     rows = [(c, float(m), float(s), str(i) == best) for i, (c, m, s) in enumerate(zip(cs, means, stds))]
     return spark.createDataFrame(rows, "C double, mean_accuracy double, std_accuracy double, best boolean")
