@@ -68,14 +68,18 @@ def _lit_like(df: DataFrame, name: str, value) -> Column:
     return F.lit(value).cast(df.schema[name].dataType)
 
 
-def fill_mode(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
-    """Missing values become the column's most frequent present value."""
-    m = mode_values(fit_on if fit_on is not None else df, cols)
+def fill_mode(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None,
+              known: Mapping | None = None) -> DataFrame:
+    """Missing values become the column's most frequent present value.
+
+    ``known`` passes modes computed earlier (for example all at once).
+    """
+    m = dict(known) if known is not None else mode_values(fit_on if fit_on is not None else df, cols)
     return _replace(df, {c: F.when(missing(df, c), _lit_like(df, c, m[c])).otherwise(col(c)) for c in cols})
 
 
 def repair_domain(df: DataFrame, domains: Mapping[str, Sequence], mode_of: str = "valid",
-                  fit_on: DataFrame | None = None) -> DataFrame:
+                  fit_on: DataFrame | None = None, known: Mapping | None = None) -> DataFrame:
     """Missing or out-of-set values become the mode of the valid values.
 
     ``mode_of="all"`` takes the mode over every present value instead, as a plain
@@ -83,7 +87,7 @@ def repair_domain(df: DataFrame, domains: Mapping[str, Sequence], mode_of: str =
     """
     cols = list(domains)
     src = fit_on if fit_on is not None else df
-    m = mode_values(src, cols, domains if mode_of == "valid" else None)
+    m = dict(known) if known is not None else mode_values(src, cols, domains if mode_of == "valid" else None)
     exprs = {}
     for c, allowed in domains.items():
         ok = col(c).isin(list(allowed)) & ~missing(df, c)
@@ -92,9 +96,9 @@ def repair_domain(df: DataFrame, domains: Mapping[str, Sequence], mode_of: str =
 
 
 def repair_above(df: DataFrame, cols: Sequence[str], limit: float = 1,
-                 fit_on: DataFrame | None = None) -> DataFrame:
+                 fit_on: DataFrame | None = None, known: Mapping | None = None) -> DataFrame:
     """Missing values or values above ``limit`` become the mode; smaller values stay."""
-    m = mode_values(fit_on if fit_on is not None else df, cols)
+    m = dict(known) if known is not None else mode_values(fit_on if fit_on is not None else df, cols)
     return _replace(df, {c: F.when(~missing(df, c) & (col(c) <= F.lit(limit)), col(c))
                          .otherwise(_lit_like(df, c, m[c])) for c in cols})
 

@@ -293,11 +293,16 @@ def binary_auc(predictions: DataFrame, label: str) -> float:
 # ---------------------------------------------------------------------- selection
 
 def tune(estimator, grid, train: DataFrame, evaluator, fold_col: str | None = None, folds: int = 3,
-         seed: int = 42, parallelism: int = 4):
+         seed: int = 42, parallelism: int | None = None):
     """Grid search with k-fold cross-validation; returns the refitted best model and
-    one row per grid point (mean and std of the fold metric)."""
+    one row per grid point (mean and std of the fold metric).
+
+    Grid points of a fold are fitted concurrently (up to 8 at a time by default); each
+    fit is itself a distributed MLlib job.
+    """
+    threads = parallelism or max(1, min(len(grid), 8))
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, seed=seed, parallelism=parallelism)
+                        numFolds=folds, seed=seed, parallelism=threads)
     if fold_col:
         cv = cv.setFoldCol(fold_col)
     model = cv.fit(train)

@@ -147,11 +147,15 @@ def modes(df: DataFrame, cols: Sequence[str], valid: dict[str, Sequence] | None
     counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n"))
     if valid:
+        # Columns with a valid set count only their valid values; others count all.
         spark = df.sparkSession
         pairs = [(c, float(v)) for c, vs in valid.items() for v in vs]
-        allowed = spark.createDataFrame(pairs, "column_name string, _v double")
-        counts = counts.join(F.broadcast(allowed), (counts.column_name == allowed.column_name)
-                             & (counts.value.cast("double") == allowed._v), "left_semi")
+        allowed = spark.createDataFrame(pairs, "_cn string, _v double").withColumn("_ok", F.lit(True))
+        restricted = F.array(*[F.lit(c) for c in valid])
+        counts = counts.join(F.broadcast(allowed), (counts.column_name == allowed._cn)
+                             & (counts.value.cast("double") == allowed._v), "left")
+        counts = counts.where(F.col("_ok") | ~F.array_contains(restricted, F.col("column_name"))).drop(
+            "_cn", "_v", "_ok")
     return counts.groupBy("column_name").agg(
         F.min_by("value", F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("mode"))
 
@@ -345,7 +349,7 @@ def log_if_positive(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) ->
 
 
 def lowess(df: DataFrame, x: str, y: str, frac: float = 2.0 / 3.0, iters: int = 3,
-           grid: int = 50) -> DataFrame:
+           grid: int = 50, max_distinct: int = 20000) -> DataFrame:
     """Robust locally weighted linear regression (LOWESS) evaluated on a grid.
 
     The window of each evaluation point holds the ``ceil(frac * n)`` nearest rows,
@@ -355,7 +359,8 @@ def lowess(df: DataFrame, x: str, y: str, frac: float = 2.0 / 3.0, iters: int =
     Rows are first combined per distinct x (count, sums of y and of robustness
     weights), so the fits cost O(rows) for the combining plus O(D^2) for D distinct
     x values.  Robustness weights depend on each row's own residual, so every
-    iteration goes back over the rows to recombine the weighted sums.
+    iteration goes back over the rows to recombine the weighted sums.  The distinct
+    table is broadcast, so its size is checked against ``max_distinct`` first.
     """
     spark = df.sparkSession
     xs, ys = present_value(df, x).cast("double"), present_value(df, y).cast("double")
@@ -370,6 +375,10 @@ def lowess(df: DataFrame, x: str, y: str, frac: float = 2.0 / 3.0, iters: int =
     lo, hi = float(bounds[0]), float(bounds[1])
     grid_x = [lo + (hi - lo) * g / (grid - 1) for g in range(grid)] if grid > 1 else [lo]
     distinct = data.groupBy("x").agg(F.count(F.lit(1)).alias("c")).persist()
+    n_distinct = distinct.count()
+    if n_distinct > max_distinct:
+        raise ValueError(f"lowess: {n_distinct} distinct x values exceed max_distinct={max_distinct}; "
+                         "the exact fit pairs every evaluation point with every distinct x")
     points = distinct.select(F.col("x").alias("e"))
     grid_df = spark.createDataFrame([(g, v) for g, v in enumerate(grid_x)], "grid int, e double")
     pts_all = points.select(F.lit(None).cast("int").alias("grid"), "e").unionByName(grid_df)

@@ -404,9 +404,12 @@ def build_training_features(df: DataFrame) -> DataFrame:
     """The shared cleaning of both training branches (rows with a present target)."""
     base = df.where(F.col("target").isNotNull()).select(*TRAINING_COLUMNS, "smoke")
     base = base.persist()
-    out = C.fill_mode(base, ["painloc", "painexer"])
-    out = C.repair_above(out, ["fbs", "prop", "nitr", "pro", "diuretic", "exang"], 1)
-    out = C.repair_domain(out, {"slope": [1, 2, 3]}, mode_of="valid")
+    above = ["fbs", "prop", "nitr", "pro", "diuretic", "exang"]
+    # Every mode in one pass; slope counts only its valid codes.
+    m = C.mode_values(base, ["painloc", "painexer", *above, "slope"], {"slope": [1, 2, 3]})
+    out = C.fill_mode(base, ["painloc", "painexer"], known=m)
+    out = C.repair_above(out, above, 1, known=m)
+    out = C.repair_domain(out, {"slope": [1, 2, 3]}, mode_of="valid", known=m)
     out = C.clip(out, {"trestbps": (100.0, None), "oldpeak": (0.0, 4.0)})
     out = C.fill_mean(out, ["thaldur", "thalach"], decimals=1)
     out = C.fill_by_skew(out, ["trestbps", "oldpeak"], 0.5, 1)

@@ -161,7 +161,7 @@ def _split_scaled(cleaned: DataFrame, seed: int = SEED) -> tuple[DataFrame, Data
 
 
 def _lr_fit(train: DataFrame, feats: list[str]):
-    lr = LogisticRegression(family="multinomial", labelCol="label", featuresCol="features", maxIter=200)
+    lr = LogisticRegression(family="multinomial", labelCol="label", featuresCol="features")
     pipe = Pipeline(stages=[M.assembler(feats), lr])
     return pipe.fit(train.withColumn("label", F.col(LABEL).cast("double")))
 

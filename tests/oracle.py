@@ -59,6 +59,8 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int =
     missing_cols = [c for c in cols if c not in actual.columns]
     assert not missing_cols, f"missing columns {missing_cols}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    if len(expected) == 0:
+        return
     a = _normalise(actual, cols, digits)
     e = _normalise(expected, cols, digits)
     key = lambda frame: frame.astype(str).agg("|".join, axis=1)
