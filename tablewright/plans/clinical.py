@@ -651,3 +651,53 @@ def model_family_comparison(spark: SparkSession, tables_dir: str, seed: int = SE
         out = part if out is None else out.unionByName(part)
     return out
 
+
+
+def list_age_sex_rates(spark: SparkSession, tables_dir: str) -> dict[int, list[tuple]]:
+    """Smoking rate per inclusive age band and sex from the latest list page."""
+    from tablewright.plans.pages import smoking_rates_by_age_sex
+
+    rows = smoking_rates_by_age_sex(spark, tables_dir).collect()  # a few bands per sex
+    out: dict[int, list[tuple]] = {0: [], 1: []}
+    for r in sorted(rows, key=lambda r: (r["sex"], r["lo"])):
+        out[r["sex"]].append((r["lo"], r["hi"], r["rate"]))
+    return out
+
+
+def impute_and_classify(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Repair, impute smoking from the chart page (by age) and the list page (by age and
+    sex), combine the two draws, split with exact class quotas, tune logistic regression
+    and a random forest by 3-fold cross-validated accuracy, and report the best family's
+    test classification report."""
+    from pyspark.ml.classification import RandomForestClassifier
+
+    data = impute_and_repair(spark, tables_dir, seed).withColumnRenamed("smoke", "smoke_chart")
+    raw_smoke = drop_last(exams(spark, tables_dir).where(F.col("target").isNotNull()), 2, "record_no").select(
+        "record_no", F.col("smoke").alias("smoke_raw"))
+    data = data.join(raw_smoke, "record_no")
+    by_sex = list_age_sex_rates(spark, tables_dir)
+    rate = F.when(F.col("sex") == 0, C.band_rate(F.col("age"), by_sex[0]) if by_sex[0] else F.lit(None)).when(
+        F.col("sex") == 1, C.band_rate(F.col("age"), by_sex[1]) if by_sex[1] else F.lit(None))
+    data = C.impute_bernoulli(data, "smoke_raw", rate, F.col("record_no"), seed, "smoke_list", "smoke_list")
+    data = C.impute_any(data, "smoke_raw", [F.col("smoke_chart"), F.col("smoke_list")], "smoke").drop(
+        "smoke_raw", "smoke_chart", "smoke_list")
+    split = stratified_split(data, "target", 0.1, F.col("record_no"), seed, "stratified").persist()
+    feats = [c for c in MODEL_COLUMNS if c != "target"]
+    prepared = M.cast_features(split, feats).withColumn("label", F.col("target").cast("double"))
+    train = prepared.where(F.col("split") == "train").persist()
+    test = prepared.where(F.col("split") == "test")
+    n = train.count()
+    ev = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
+    lr = LogisticRegression()
+    lr_grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (n * c) for c in (0.1, 1.0, 10.0)]).build()
+    rf = RandomForestClassifier(seed=seed)
+    rf_grid = ParamGridBuilder().addGrid(rf.numTrees, [50, 100]).addGrid(rf.maxDepth, [5, 10]).build()
+    results = []
+    for name, est, grid in (("logistic", lr, lr_grid), ("forest", rf, rf_grid)):
+        model, means, _ = M.tune(M.imputed_pipeline(feats, est, "label"), grid, train, ev, folds=3, seed=seed)
+        results.append((name, max(means), model))
+    best = M.select_best([(name, score) for name, score, _ in results])
+    model = next(m for name, _, m in results if name == best)
+    report = M.classification_report(model.transform(test), [0, 1])
+    cv = dict((name, score) for name, score, _ in results)[best]
+    return report.select(F.lit(best).alias("model"), F.lit(cv).cast("double").alias("cv_accuracy"), "*")
