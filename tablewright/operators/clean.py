@@ -1,7 +1,7 @@
 """Cleaning and imputation operators.
 
 Each repair follows "stats + project": one aggregate computes the statistics of
-every column involved (one small row, brought to the driver as literals), then a
+every column involved (one small row, brought to the Spark driver as literals), then a
 single ``select`` applies all repairs.  ``fit_on`` lets the statistics come from a
 different frame (a training split) than the rows being repaired.
 """

@@ -121,7 +121,7 @@ def exact_quantiles(long_df: DataFrame, value: str, probs: Sequence[float],
         sizes = rt.groupBy(*by).agg(F.max("_cum").alias("_n"))
         rt = null_safe_join(rt, sizes, by)
     else:
-        # A single count: taken to the driver as a literal.
+        # A single count: taken to the Spark driver as a literal.
         total = rt.agg(F.max("_cum")).first()[0]
         rt = rt.withColumn("_n", F.lit(total if total is not None else 0).cast("long"))
     start = F.col("_cum") - F.col("_c")          # 0-based rank of the first copy

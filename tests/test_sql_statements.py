@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("module,name", CASES, ids=[f"{m.__name__.rsplit('.', 1)[-1]}.{n}" for m, n in CASES])
 @pytest.mark.parametrize("folder", ["tables_small", "tables_odd"])
-def test_matches_reference_sql(spark, request, folder, module, name):
+def test_matches_sql_statement(spark, request, folder, module, name):
     tables = request.getfixturevalue(folder)
     sql = getattr(module, name.upper() + "_SQL")
     got = getattr(module, name)(spark, tables).toPandas()
