@@ -89,20 +89,53 @@ def missing_share(df: DataFrame, decimals: int = 2, cols: Sequence[str] | None =
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
+def value_count_table(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys..., value, c``: rows per distinct value (NULL included), combined map-side."""
+    return long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _summaries(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """count, missing, distinct, mean, sample std, min and max from a value-count table.
+
+    The mean comes first; the squared deviations are summed in a second pass over the
+    (small) count table, which keeps the variance accurate for large values.
+    """
+    keys = list(keys)
+    v, c = F.col("value"), F.col("c")
+    present = v.isNotNull()
+    first = counts.groupBy(*keys).agg(
+        F.sum(F.when(present, c)).alias("_n"), F.sum(F.when(~present, c)).alias("_miss"),
+        F.count(F.when(present, v)).alias("_distinct"),
+        F.sum(F.when(present, v * c)).alias("_sum"), F.min(v).alias("min"), F.max(v).alias("max"))
+    first = first.withColumn("mean", F.col("_sum") / F.col("_n"))
+    dev = null_safe_join(counts.where(present), first.select(*keys, "mean"), keys).groupBy(*keys).agg(
+        F.sum(F.col("c") * F.pow(F.col("value") - F.col("mean"), 2)).alias("_ss"))
+    out = null_safe_join(first, dev, keys, "left")
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
+    return out.select(
+        *keys, n.alias("count"), F.coalesce(F.col("_miss"), F.lit(0)).cast("long").alias("missing"),
+        F.col("_distinct").cast("long").alias("distinct"), "mean",
+        F.when(n >= 2, F.sqrt(F.col("_ss") / (n - 1))).alias("std"), "min", "max")
+
+
+def _quartiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: dict[str, float]) -> DataFrame:
+    from tablewright.operators.ranking import quantile_columns_from_counts
+
+    return quantile_columns_from_counts(counts.where(F.col("value").isNotNull()), "value", "c", probs, keys)
+
+
 def describe(df: DataFrame, cols: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of numeric columns.
 
     ``keep`` columns (for example a subset label) become grouping keys.  A column
-    without present values gives count 0 and NULL statistics.
+    without present values gives count 0 and NULL statistics.  Everything derives
+    from one table of counts per (column, value).
     """
     cols = list(columns_of_kind(df, "numeric") if cols is None else cols)
     keys = list(keep) + ["column_name"]
-    long = to_long(df, cols, keep)
-    basic = long.groupBy(*keys).agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    quart = quantile_columns(long, "value", _QUARTILES, keys)
+    counts = value_count_table(to_long(df, cols, keep), keys).persist()
+    basic = _summaries(counts, keys)
+    quart = _quartiles_from_counts(counts, keys, _QUARTILES)
     out = null_safe_join(basic, quart, keys, "left")
     return out.select(*keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
@@ -110,17 +143,16 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, keep: Sequence[st
 def profile(df: DataFrame, cols: Sequence[str] | None = None, cutoff: int = 100) -> DataFrame:
     """``describe`` plus missing fraction, distinct count and a Continuous/Categorical type."""
     cols = list(columns_of_kind(df, "numeric") if cols is None else cols)
-    desc = describe(df, cols)
-    long = to_long(df, cols)
-    extra = long.groupBy("column_name").agg(
-        (F.count(F.lit(1)) - F.count("value")).alias("_missing"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct("value").alias("unique_val"))
-    out = desc.join(extra, "column_name")
+    keys = ["column_name"]
+    counts = value_count_table(to_long(df, cols), keys).persist()
+    basic = _summaries(counts, keys)
+    quart = _quartiles_from_counts(counts, keys, _QUARTILES)
+    out = null_safe_join(basic, quart, keys, "left")
+    rows = F.col("count") + F.col("missing")
     return out.select(
         "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max",
-        (F.col("_missing") / F.col("_rows")).alias("missing_percent"), "unique_val",
-        F.when(F.col("unique_val") >= cutoff, "Continuous").otherwise("Categorical").alias("var_type"))
+        (F.col("missing") / rows).alias("missing_percent"), F.col("distinct").alias("unique_val"),
+        F.when(F.col("distinct") >= cutoff, "Continuous").otherwise("Categorical").alias("var_type"))
 
 
 def group_mean(df: DataFrame, by: Sequence[str], value: str, name: str | None = None) -> DataFrame:

@@ -105,17 +105,36 @@ def global_rank(df: DataFrame, order: Sequence[str | Column], by: Sequence[str]
 
 def exact_quantiles(long_df: DataFrame, value: str, probs: Sequence[float],
                     by: Sequence[str] = ()) -> DataFrame:
-    """Linearly interpolated quantiles of ``value`` per ``by`` group.
+    """Linearly interpolated quantiles of ``value`` per ``by`` group (one row per observation)."""
+    by = list(by)
+    counts = (long_df.where(F.col(value).isNotNull())
+              .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
+    return exact_quantiles_from_counts(counts, value, "_c", probs, by)
+
+
+def quantile_columns_from_counts(counts: DataFrame, value: str, weight: str, named_probs: dict[str, float],
+                                 by: Sequence[str] = ()) -> DataFrame:
+    """``quantile_columns`` for a table that already holds counts per distinct value."""
+    by = list(by)
+    qs = exact_quantiles_from_counts(counts.where(F.col(value).isNotNull()), value, weight,
+                                     list(named_probs.values()), by)
+    aggs = [F.max(F.when(F.col("prob") == F.lit(float(p)), F.col("quantile"))).alias(name)
+            for name, p in named_probs.items()]
+    return qs.groupBy(*by).agg(*aggs) if by else qs.agg(*aggs)
+
 
-    ``long_df`` holds one row per observation; NULL values are ignored.  The result has
-    columns ``by..., prob, quantile`` (NULL quantile for groups without values are
-    absent: such groups give no rows).  Position ``(n - 1) * p`` is interpolated between
+def exact_quantiles_from_counts(counts: DataFrame, value: str, weight: str, probs: Sequence[float],
+                                by: Sequence[str] = ()) -> DataFrame:
+    """Linearly interpolated quantiles of ``value`` per ``by`` group, from a table of
+    counts (``weight``) per distinct value.
+
+    The result has columns ``by..., prob, quantile``; groups without values give no
+    rows.  Position ``(n - 1) * p`` is interpolated between
     the order statistics on either side, as pandas, NumPy and DuckDB's
     ``quantile_cont`` do.
     """
     by = list(by)
-    counts = (long_df.where(F.col(value).isNotNull())
-              .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
+    counts = counts.select(*by, value, F.col(weight).alias("_c"))
     rt = running_total(counts, [value], "_c", by, "_cum")
     if by:
         sizes = rt.groupBy(*by).agg(F.max("_cum").alias("_n"))
