@@ -117,23 +117,35 @@ def prepare(df: DataFrame) -> DataFrame:
     return pairwise_products(complete, INTEGER_COLUMNS, include_self=True, cast="long")
 
 
-def prepare_and_enrich(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The headerless census export, typed by the declared schema (no inference);
+    padding spaces are kept so that trimming is an explicit step."""
+    return (spark.read.schema(CENSUS_SCHEMA).option("header", "false")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def prepare_and_enrich_rows(raw: DataFrame, lookup: DataFrame, out_dir: str) -> DataFrame:
     """Typed, trimmed, complete census rows with products, full-outer-joined to the
-    marital-status rates; also writes the null counts, the status means, the
-    divorced rows and the joined table (CSV with header)."""
-    raw = spark.read.schema(CENSUS_SCHEMA).parquet(f"{tables_dir}/census_people.parquet")
-    base = out_dir or work_dir(spark, "census_prepare_and_enrich")
+    marital-status rates; also writes the null counts after typing, the status means,
+    the divorced rows and the joined table (CSV with header)."""
     typed = trim_strings(cast_floats_to_int(raw))
-    P.null_counts(typed).write.mode("overwrite").parquet(f"{base}/null_counts")
+    P.null_counts(typed).write.mode("overwrite").parquet(f"{out_dir}/null_counts")
     prepared = prepare(raw)
     P.group_mean(prepared, ["marital_status"], "capital_gain", "mean_capital_gain").write.mode(
-        "overwrite").parquet(f"{base}/capital_gain_by_status")
-    prepared.where(F.col("marital_status") == "Divorced").write.mode("overwrite").parquet(f"{base}/divorced")
-    joined = full_outer_lookup(prepared, rates(spark, tables_dir), "marital_status", "marital_status_statistics")
-    write_csv(joined, f"{base}/joined")
+        "overwrite").parquet(f"{out_dir}/capital_gain_by_status")
+    prepared.where(F.col("marital_status") == "Divorced").write.mode("overwrite").parquet(f"{out_dir}/divorced")
+    joined = full_outer_lookup(prepared, lookup, "marital_status", "marital_status_statistics")
+    write_csv(joined, f"{out_dir}/joined")
     return joined
 
 
+def prepare_and_enrich(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``prepare_and_enrich_rows`` over the census table read with the declared schema."""
+    raw = spark.read.schema(CENSUS_SCHEMA).parquet(f"{tables_dir}/census_people.parquet")
+    return prepare_and_enrich_rows(raw, rates(spark, tables_dir),
+                                   out_dir or work_dir(spark, "census_prepare_and_enrich"))
+
+
 _PRODUCTS = [(a, b) for i, a in enumerate(INTEGER_COLUMNS) for b in INTEGER_COLUMNS[i:]]
 
 PREPARE_AND_ENRICH_SQL = f"""

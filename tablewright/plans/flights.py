@@ -404,20 +404,21 @@ LIMIT 10000
 """
 
 
+def sample_text_records(records: DataFrame, out_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample of records held as text (every column a string),
+    keyed by ``leg_id``, written as CSV with header (overwriting) and read back as text."""
+    sample = sample_fraction(records, fraction, F.col("leg_id"), seed, "sample")
+    write_csv(sample, out_dir)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in records.columns])
+    return records.sparkSession.read.schema(schema).csv(out_dir, header=True)
+
+
 def sample_one_percent(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                        seed: int = 42, out_dir: str | None = None) -> DataFrame:
-    """A reproducible 1% Bernoulli sample of the raw records read as text, written as CSV.
-
-    Every column is rendered as a string first, as a text export would hold it.
-    The sample is written (header, overwrite) and read back as all strings.
-    """
+    """A reproducible 1% Bernoulli sample of the records rendered as text, written as CSV."""
     df = flights(spark, tables_dir)
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    sample = sample_fraction(as_text, fraction, F.col("leg_id"), seed, "sample")
-    target = out_dir or work_dir(spark, "flight_sample_one_percent")
-    write_csv(sample, target)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in df.columns])
-    return spark.read.schema(schema).csv(target, header=True)
+    return sample_text_records(as_text, out_dir or work_dir(spark, "flight_sample_one_percent"), fraction, seed)
 
 
 SAMPLE_ONE_PERCENT_SQL = None  # string rendering of floats and timestamps differs between engines

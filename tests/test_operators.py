@@ -300,3 +300,22 @@ def test_noise_trials_statistics(spark):
     noisy = M.noise_trials(df, ["a"], 1.2, 2, F.col("id"), 7).toPandas()
     assert abs(noisy["a"].mean()) < 4 * 1.2 / math.sqrt(len(noisy))
     assert abs(noisy["a"].std() - 1.2) < 0.05 * 1.2
+
+
+def test_headerless_export_round_trip(spark, tmp_path):
+    from tablewright.plans import census
+
+    # Rows made up for the test: padded strings, a '?' marker, NULLs and a fraction.
+    rows = [(39, " State-gov", 77516.0, " Bachelors", 13.0, " Never-married", " Adm-clerical", " Not-in-family",
+             " White", " Male", 2174.0, 0.0, 40.0, " United-States", " <=50K"),
+            (50, " ?", 83311.0, None, 13.0, " Divorced ", None, " Husband", " White", " Male", 0.0, 0.0, 13.5,
+             " ?", " >50K.")]
+    df = spark.createDataFrame(rows, census.CENSUS_SCHEMA)
+    path = str(tmp_path / "export")
+    (df.write.option("header", "false").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
+    back = census.read_export(spark, path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    prepared = census.prepare(back).collect()
+    assert len(prepared) == 1 and prepared[0]["workclass"] == "State-gov"
+    assert prepared[0]["age_x_fnlwgt"] == 39 * 77516
