@@ -8,17 +8,18 @@ distributed.  Feature stages that must be refitted inside cross-validation are
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Pipeline, Transformer
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols, Param, Params, TypeConverters
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -81,9 +82,36 @@ def pairwise_products(df: DataFrame, cols: Sequence[str], include_self: bool = F
     return df.select("*", *exprs)
 
 
+def frequency_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column_name, value, index``: each column's present values by falling frequency,
+    ties by value (code-point order), index 0 the most frequent.
+
+    Counting combines map-side and the ranking is distributed, so a high-cardinality
+    column (ticket numbers) never passes through the Spark driver.
+    """
+    from tablewright.operators.profile import to_long
+
+    long = to_long(df, cols, cast="string").where(F.col("value").isNotNull())
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
+    ranked = running_total(counts, [F.col("n").desc(), F.col("value")], "_one", ["column_name"], "_pos")
+    return ranked.select("column_name", "value", (F.col("_pos") - 1).cast("int").alias("index"))
+
+
+def apply_frequency_dictionary(df: DataFrame, dictionary: DataFrame, cols: Sequence[str],
+                               outs: Sequence[str], cast: str = "int") -> DataFrame:
+    """Joins each column to its dictionary; NULL and unseen values get index 0."""
+    out = df
+    for c, o in zip(cols, outs):
+        d = dictionary.where(F.col("column_name") == c).select(
+            F.col("value").alias(f"__v_{o}"), F.col("index").alias(f"__i_{o}"))
+        out = out.join(d, col(c).cast("string") == d[f"__v_{o}"], "left").withColumn(
+            o, F.coalesce(F.col(f"__i_{o}"), F.lit(0)).cast(cast)).drop(f"__v_{o}", f"__i_{o}")
+    return out
+
+
 class FrequencyEncoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Indexes strings by falling frequency (ties by value); NULL and unseen values get
-    the index of the most frequent value (0)."""
+    the index of the most frequent value (0).  The fitted dictionary stays a DataFrame."""
 
     @keyword_only
     def __init__(self, inputCols=None, outputCols=None):
@@ -91,11 +119,8 @@ class FrequencyEncoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> FrequencyEncoderModel:
-        indexer = StringIndexer(inputCols=self.getInputCols(),
-                                outputCols=[f"__fe_{c}" for c in self.getOutputCols()],
-                                stringOrderType="frequencyDesc", handleInvalid="keep")
         model = FrequencyEncoderModel(inputCols=self.getInputCols(), outputCols=self.getOutputCols())
-        model._indexer = indexer.fit(dataset)
+        model._dictionary = frequency_dictionary(dataset, self.getInputCols()).persist()
         return model
 
 
@@ -104,15 +129,56 @@ class FrequencyEncoderModel(Model, HasInputCols, HasOutputCols):
     def __init__(self, inputCols=None, outputCols=None):
         super().__init__()
         self._set(**self._input_kwargs)
-        self._indexer = None
+        self._dictionary = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        out = self._indexer.transform(dataset)
-        sizes = [len(lbl) for lbl in self._indexer.labelsArray]
-        for c, n in zip(self.getOutputCols(), sizes):
-            tmp = f"__fe_{c}"
-            out = out.withColumn(c, F.when(F.col(tmp) >= F.lit(float(n)), F.lit(0.0)).otherwise(F.col(tmp))).drop(tmp)
-        return out
+        return apply_frequency_dictionary(dataset, self._dictionary, self.getInputCols(), self.getOutputCols(),
+                                          "double")
+
+
+class FeaturesThenModel(Estimator):
+    """A feature pipeline followed by one estimator, for tuning.
+
+    ``fitMultiple`` (used by cross-validation) fits the feature stages once on the
+    fold's training rows, caches the transformed rows, and fits the estimator once
+    per parameter map; grid parameters belong to the final estimator only.
+    """
+
+    def __init__(self, features: Pipeline, estimator):
+        super().__init__()
+        self.features = features
+        self.estimator = estimator
+
+    def copy(self, extra=None):
+        return FeaturesThenModel(self.features.copy(), self.estimator.copy(extra or {}))
+
+    def _fit(self, dataset: DataFrame):
+        fm = self.features.fit(dataset)
+        return PipelineModel([fm, self.estimator.fit(fm.transform(dataset))])
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps):
+        fm = self.features.fit(dataset)
+        transformed = fm.transform(dataset).persist()
+        return _LockedModels(lambda i: PipelineModel([fm, self.estimator.fit(transformed, paramMaps[i])]),
+                             len(paramMaps))
+
+
+class _LockedModels:
+    """A thread-safe iterator of ``(index, model)``, fitting each model on demand."""
+
+    def __init__(self, fit_one, count: int):
+        self._fit_one, self._count, self._next, self._lock = fit_one, count, 0, threading.Lock()
+
+    def __iter__(self):
+        return self
+
+    def __next__(self):
+        with self._lock:
+            i = self._next
+            if i >= self._count:
+                raise StopIteration
+            self._next += 1
+        return i, self._fit_one(i)
 
 
 # ---------------------------------------------------------------- random features

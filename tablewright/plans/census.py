@@ -74,7 +74,8 @@ def label_encode_frame(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     long = P.to_long(df, cols, cast="string").where(F.col("value").isNotNull())
     values = long.select("column_name", "value").distinct().withColumn("_one", F.lit(1))
-    ranked = running_total(values, ["value"], "_one", ["column_name"], "_pos")
+    # Every column's join reads the ranked dictionaries, so they are computed once.
+    ranked = running_total(values, ["value"], "_one", ["column_name"], "_pos").persist()
     out = df
     for c in cols:
         d = ranked.where(F.col("column_name") == c).select(

@@ -14,8 +14,6 @@ from pyspark.sql import types as T
 
 from tablewright.functions.columns import col, columns_of_kind
 from tablewright.operators import models as M
-from tablewright.operators import profile as P
-from tablewright.operators.ranking import running_total
 from tablewright.operators.sampling import random_split
 from tablewright.session import read_table
 
@@ -47,20 +45,9 @@ def feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequency_encode_frame(df: DataFrame, cols: list[str], key: str) -> DataFrame:
-    """``<c>_index``: position by falling frequency, ties by value; NULL gets 0.
-
-    Value counts per column are ranked with a running count (range-partitioned when
-    a dictionary is large, such as ticket numbers) and joined back per column.
-    """
-    long = P.to_long(df, cols, cast="string").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
-    ranked = running_total(counts, [F.col("n").desc(), F.col("value")], "_one", ["column_name"], "_pos")
-    out = df.select(key, *cols)
-    for c in cols:
-        d = ranked.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"__v_{c}"), (F.col("_pos") - 1).cast("int").alias(f"__i_{c}"))
-        out = out.join(d, out[c] == d[f"__v_{c}"], "left").withColumn(
-            f"{c}_index", F.coalesce(F.col(f"__i_{c}"), F.lit(0))).drop(f"__v_{c}", f"__i_{c}")
+    """``<c>_index``: position by falling frequency, ties by value; NULL gets 0."""
+    dictionary = M.frequency_dictionary(df, cols).persist()
+    out = M.apply_frequency_dictionary(df.select(key, *cols), dictionary, cols, [f"{c}_index" for c in cols])
     return out.select(key, *[f"{c}_index" for c in cols])
 
 
@@ -89,6 +76,23 @@ FROM passengers
 """
 
 
+def auto_features(df: DataFrame, label: str, ids) -> tuple[Pipeline, list[str]]:
+    """The feature stages of ``auto_pipeline`` ending in the assembled vector."""
+    numeric = [c for c in columns_of_kind(df, "numeric") if c != label and c not in ids]
+    strings = [c for c in columns_of_kind(df, "string") if c != label and c not in ids]
+    filled = [f"{c}_f" for c in numeric]
+    stages = [Imputer(inputCols=numeric, outputCols=filled, strategy="mean")]
+    enc_out = [f"{c}_index" for c in strings]
+    if strings:
+        stages.append(M.FrequencyEncoder(inputCols=strings, outputCols=enc_out))
+    products = M.PairwiseProduct(inputCols=filled, includeSelf=False)
+    squares = M.SquareFeatures(inputCols=filled)
+    stages += [products, squares]
+    feats = filled + enc_out + products.outputNames() + squares.outputNames()
+    stages.append(M.assembler(feats))
+    return Pipeline(stages=stages), feats
+
+
 def auto_pipeline(df: DataFrame, label: str, ids, classifier) -> Pipeline:
     """From the schema: frequency-encode strings, mean-fill numbers, add the product of
     every pair of numeric features and each one's square, assemble and classify.
@@ -126,8 +130,9 @@ def tuned_forest(spark: SparkSession, tables_dir: str, seed: int = 7576) -> Data
     data = _prepared(spark, tables_dir, seed).persist()
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-    rf = RandomForestClassifier(seed=seed)
-    pipe = auto_pipeline(data.drop("split", "label"), LABEL, IDS, rf)
+    rf = RandomForestClassifier(seed=seed, labelCol="label", featuresCol="features")
+    features, _ = auto_features(data.drop("split", "label"), LABEL, IDS)
+    pipe = M.FeaturesThenModel(features, rf)
     grid = (ParamGridBuilder().addGrid(rf.maxDepth, [2, 4, 6, 8, 10])
             .addGrid(rf.numTrees, [10, 20, 30]).build())
     ev = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0)

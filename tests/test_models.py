@@ -64,3 +64,15 @@ def test_wine_selection_and_noise(spark, tables_small):
 def test_auto_model_beats_chance(spark, tables_mid):
     rows = passengers.auto_model(spark, tables_mid).collect()
     assert all(r.test_auc > 0.6 for r in rows)
+
+
+def test_model_family_accuracy_floor(spark, tables_mid):
+    rows = clinical.model_family_comparison(spark, tables_mid).collect()
+    test_total = {}
+    ones = {}
+    for r in rows:
+        test_total[r.model] = test_total.get(r.model, 0) + r.n
+        ones[r.model] = ones.get(r.model, 0) + (r.n if r.actual == 1 else 0)
+    for r in rows:
+        major = max(ones[r.model], test_total[r.model] - ones[r.model]) / test_total[r.model]
+        assert r.accuracy >= major - 0.02
