@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, is_float, keyed_uniform, missing, present_value, q
+from tablewright.functions.columns import col, keyed_uniform, missing, present_value
 from tablewright.operators.profile import missing_fraction, modes, skewness_corrected, to_long
 from tablewright.operators.ranking import quantile_columns
 
@@ -298,5 +298,5 @@ __all__ = [
     "band_rate", "clip", "dedupe_first", "drop_incomplete", "drop_sparse_columns", "fill_by_skew",
     "fill_mean", "fill_mode", "filter_zscore", "impute_any", "impute_bernoulli", "impute_expected",
     "iqr_bounds", "mode_values", "random_flag", "repair_above", "repair_domain", "repair_iqr",
-    "repair_range", "q", "is_float",
+    "repair_range",
 ]

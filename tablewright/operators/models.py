@@ -18,10 +18,10 @@ from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier,
 )
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols, Param, Params, TypeConverters
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,8 +140,10 @@ class FeaturesThenModel(Estimator):
     """A feature pipeline followed by one estimator, for tuning.
 
     ``fitMultiple`` (used by cross-validation) fits the feature stages once on the
-    fold's training rows, caches the transformed rows, and fits the estimator once
-    per parameter map; grid parameters belong to the final estimator only.
+    fold's training rows and the estimator once per parameter map; grid parameters
+    belong to the final estimator only.  The transformed rows are not cached here:
+    MLlib estimators cache their own compact training instances when the input is
+    not cached, which is faster than reading wide cached rows on every iteration.
     """
 
     def __init__(self, features: Pipeline, estimator):
@@ -158,7 +160,7 @@ class FeaturesThenModel(Estimator):
 
     def fitMultiple(self, dataset: DataFrame, paramMaps):
         fm = self.features.fit(dataset)
-        transformed = fm.transform(dataset).persist()
+        transformed = fm.transform(dataset)
         return _LockedModels(lambda i: PipelineModel([fm, self.estimator.fit(transformed, paramMaps[i])]),
                              len(paramMaps))
 
@@ -238,6 +240,18 @@ def assembler(cols: Sequence[str], out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep")
 
 
+def imputed_features(cols: Sequence[str]) -> Pipeline:
+    """Mean-fill missing features (fitted on the training rows) and assemble them."""
+    filled = [f"__imp_{c}" for c in cols]
+    return Pipeline(stages=[Imputer(inputCols=list(cols), outputCols=filled, strategy="mean"), assembler(filled)])
+
+
+def tunable(cols: Sequence[str], classifier, label: str) -> FeaturesThenModel:
+    """``imputed_features`` then ``classifier``, fitted once per fold when tuned."""
+    classifier.setLabelCol(label).setFeaturesCol("features")
+    return FeaturesThenModel(imputed_features(cols), classifier)
+
+
 def imputed_pipeline(cols: Sequence[str], classifier, label: str) -> Pipeline:
     """Mean-fill missing features (fitted on the training rows), assemble, classify."""
     filled = [f"__imp_{c}" for c in cols]
@@ -413,6 +427,5 @@ __all__ = [
     "FrequencyEncoder", "PairwiseProduct", "SquareFeatures", "accuracy", "assembler", "binary_auc",
     "cast_features", "classification_report", "confusion_matrix", "family", "imputed_pipeline",
     "noise_trials", "overall_variance", "pairwise_products", "promote", "rbf_feature_params",
-    "rbf_features", "roc_auc_exact", "select_best", "tune", "ParamGridBuilder",
-    "MulticlassClassificationEvaluator",
+    "rbf_features", "roc_auc_exact", "select_best", "tune",
 ]

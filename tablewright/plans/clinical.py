@@ -694,7 +694,7 @@ def impute_and_classify(spark: SparkSession, tables_dir: str, seed: int = SEED)
     rf_grid = ParamGridBuilder().addGrid(rf.numTrees, [50, 100]).addGrid(rf.maxDepth, [5, 10]).build()
     results = []
     for name, est, grid in (("logistic", lr, lr_grid), ("forest", rf, rf_grid)):
-        model, means, _ = M.tune(M.imputed_pipeline(feats, est, "label"), grid, train, ev, folds=3, seed=seed)
+        model, means, _ = M.tune(M.tunable(feats, est, "label"), grid, train, ev, folds=3, seed=seed)
         results.append((name, max(means), model))
     best = M.select_best([(name, score) for name, score, _ in results])
     model = next(m for name, _, m in results if name == best)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import col, columns_of_kind
+from tablewright.functions.columns import columns_of_kind
 from tablewright.operators import models as M
 from tablewright.operators.sampling import random_split
 from tablewright.session import read_table
@@ -162,5 +162,3 @@ def auto_model(spark: SparkSession, tables_dir: str, seed: int = 7576) -> DataFr
     data.unpersist()
     return spark.createDataFrame(rows, "model string, test_auc double, test_accuracy double, n_features int")
 
-
-__all__ = ["col"]
