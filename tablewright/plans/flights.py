@@ -456,42 +456,52 @@ FROM flight_legs
 
 # ----------------------------------------------------------------------- exploration
 
-def delay_exploration(spark: SparkSession, tables_dir: str, months=(1, 7)) -> DataFrame:
-    """A long report of the delay exploration for two periods.
-
-    For each chosen month: row count, missing shares above zero, the delay
-    quartiles, histogram bins, box statistics, the delay-distance trend, the share of
-    rows with arrival delay above departure delay, and the mean speed.  Rows are
-    ``(period, section, item, value)``.
+def delay_exploration(spark: SparkSession, tables_dir: str, months=(1, 7),
+                      distance=(300.0, 1500.0)) -> DataFrame:
+    """A long report of the delay exploration for two periods and chosen routes.
+
+    For each chosen month: row count, missing shares above zero, the profile of the
+    two delays (mean, std, quartiles), weekday value counts, departure-delay
+    histogram bins, median arrival delay per carrier (box statistics), the
+    delay-distance trend, the share of rows with arrival delay above departure
+    delay, mean speed and decimal departure hour, flights and mean delay of the
+    chosen routes (distance within the bounds), and a 10-point LOWESS of arrival on
+    departure delay.  Rows are ``(period, section, item, value)``.
     """
     df = flights(spark, tables_dir)
     parts = []
+
+    def rows(frame: DataFrame, period: int, section: str, item, value) -> None:
+        parts.append(frame.select(F.lit(int(period)).alias("period"), F.lit(section).alias("section"),
+                                  item.cast("string").alias("item"), value.cast("double").alias("value")))
+
     for m in months:
         sub = df.where(F.col("Month") == m)
-        tag = F.lit(int(m))
-        parts.append(P.shape(sub).select(tag.alias("period"), F.lit("shape").alias("section"),
-                                         F.lit("rows").alias("item"), F.col("rows").cast("double").alias("value")))
-        parts.append(P.missing_share(sub, 2).select(tag.alias("period"), F.lit("missing_share").alias("section"),
-                                                   F.col("column_name").alias("item"), F.col("share").alias("value")))
-        box = P.box_stats(sub, "ArrDelay", ["UniqueCarrier"])
-        parts.append(box.select(tag.alias("period"), F.lit("arr_delay_median").alias("section"),
-                                F.col("UniqueCarrier").alias("item"), F.col("p50").alias("value")))
-        trend = P.linear_trend(sub, "Distance", "ArrDelay")
-        parts.append(trend.select(tag.alias("period"), F.lit("trend").alias("section"),
-                                  F.lit("slope").alias("item"), F.col("slope").alias("value")))
-        hist = P.histogram(sub, ["DepDelay"], 10)
-        parts.append(hist.select(tag.alias("period"), F.lit("dep_delay_histogram").alias("section"),
-                                 F.col("bin").cast("string").alias("item"), F.col("n").cast("double").alias("value")))
+        rows(P.shape(sub), m, "shape", F.lit("rows"), F.col("rows"))
+        rows(P.missing_share(sub, 2), m, "missing_share", F.col("column_name"), F.col("share"))
+        prof = P.profile(sub, ["DepDelay", "ArrDelay"])
+        for stat in ("mean", "std", "p25", "p50", "p75"):
+            rows(prof, m, f"profile_{stat}", F.col("column_name"), F.col(stat))
+        vc = P.value_counts(sub, ["DayOfWeek"])
+        rows(vc, m, "weekday_count", map_values(F.col("value").cast("int"), WEEKDAY_NAMES), F.col("n"))
+        rows(P.histogram(sub, ["DepDelay"], 10), m, "dep_delay_histogram", F.col("bin"), F.col("n"))
+        rows(P.box_stats(sub, "ArrDelay", ["UniqueCarrier"]), m, "arr_delay_median", F.col("UniqueCarrier"),
+             F.col("p50"))
+        rows(P.linear_trend(sub, "Distance", "ArrDelay"), m, "trend", F.lit("slope"), F.col("slope"))
         feats = sub.select(rate_per_hour(F.col("Distance"), F.col("AirTime")).alias("speed"),
+                           hhmm_to_hours(F.col("DepTime")).alias("dep_hours"),
                            (F.col("ArrDelay") > F.col("DepDelay")).cast("double").alias("later"))
-        parts.append(feats.agg(F.avg("speed").alias("v")).select(
-            tag.alias("period"), F.lit("speed").alias("section"), F.lit("mean_mph").alias("item"),
-            F.col("v").alias("value")))
-        parts.append(feats.agg(F.avg("later").alias("v")).select(
-            tag.alias("period"), F.lit("pair").alias("section"), F.lit("share_arr_above_dep").alias("item"),
-            F.col("v").alias("value")))
+        rows(feats.agg(F.avg("speed").alias("v")), m, "speed", F.lit("mean_mph"), F.col("v"))
+        rows(feats.agg(F.avg("dep_hours").alias("v")), m, "clock", F.lit("mean_dep_hours"), F.col("v"))
+        rows(feats.agg(F.avg("later").alias("v")), m, "pair", F.lit("share_arr_above_dep"), F.col("v"))
+        routes = sub.where(F.col("Distance").between(*distance)).groupBy("Origin", "Dest").agg(
+            F.count(F.lit(1)).alias("flights"), F.avg(present_value(sub, "ArrDelay")).alias("mean_arr_delay"))
+        route = F.concat_ws("-", "Origin", "Dest")
+        rows(routes, m, "route_flights", route, F.col("flights"))
+        rows(routes, m, "route_mean_arr_delay", route, F.col("mean_arr_delay"))
+        smooth = P.lowess(sub, "DepDelay", "ArrDelay", 2.0 / 3.0, 3, 10)
+        rows(smooth, m, "lowess", F.col("x"), F.col("y_smooth"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
