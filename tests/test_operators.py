@@ -319,3 +319,26 @@ def test_headerless_export_round_trip(spark, tmp_path):
     prepared = census.prepare(back).collect()
     assert len(prepared) == 1 and prepared[0]["workclass"] == "State-gov"
     assert prepared[0]["age_x_fnlwgt"] == 39 * 77516
+
+
+def test_smoking_rates_follow_the_list_page(spark, tables_mid):
+    import pyarrow.parquet as pq
+
+    from tablewright.plans import pages
+
+    got = {(r.sex, r.lo): (r.hi, r.rate) for r in pages.smoking_rates_by_age_sex(spark, tables_mid).collect()}
+    table = pq.read_table(f"{tables_mid}/health_pages.parquet").to_pandas()
+    page = table[table.url == pages.LIST_URL].sort_values(["fetched_at", "page_id"]).iloc[-1]
+    parser = _Items()
+    parser.feed(page["html"])
+    texts = [[t.strip() for t in items] for items in parser.lists]
+
+    def rate(t):
+        return float(t[t.rindex("(") + 1:t.rindex("%)")]) / 100
+
+    m, f = rate(texts[0][0]), rate(texts[0][1])
+    for t in texts[1]:
+        nums = [int(x) for x in t.replace("–", " ").replace("-", " ").split() if x.isdigit()]
+        lo = nums[0]
+        assert got[(0, lo)][1] == rate(t)
+        assert got[(1, lo)][1] == float(np.rint(rate(t) * m / f * 1000) / 1000)
