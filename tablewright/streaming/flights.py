@@ -24,6 +24,9 @@ from tablewright.plans.flights import FLIGHT_SCHEMA
 from tablewright.session import work_dir
 
 LATE_DAYS = 8
+# Version of the streaming plans; part of the checkpoint folder name, so a changed
+# plan starts from fresh state instead of restoring state it cannot read.
+STATE_VERSION = "v1"
 
 
 def record_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -94,9 +97,9 @@ def daily_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the daily aggregate over the delivered records until caught up, then
     returns the result table."""
     tag = os.path.basename(os.path.normpath(tables_dir))
-    out_dir = work_dir(spark, "stream_daily_delays", tag, "out")
+    out_dir = work_dir(spark, "stream_daily_delays", STATE_VERSION, tag, "out")
     q = start_daily_delays(spark, _table_glob(tables_dir), out_dir,
-                           work_dir(spark, "stream_daily_delays", tag, "checkpoint"))
+                           work_dir(spark, "stream_daily_delays", STATE_VERSION, tag, "checkpoint"))
     q.awaitTermination()
     return read_daily_delays(spark, out_dir)
 
@@ -119,9 +122,9 @@ def start_dedupe_sink(spark: SparkSession, source: str, sink: str, checkpoint: s
 def dedupe_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the exactly-once sink over the delivered records and returns the sink table."""
     tag = os.path.basename(os.path.normpath(tables_dir))
-    sink = work_dir(spark, "stream_dedupe_sink", tag, "table")
+    sink = work_dir(spark, "stream_dedupe_sink", STATE_VERSION, tag, "table")
     q = start_dedupe_sink(spark, _table_glob(tables_dir), sink,
-                          work_dir(spark, "stream_dedupe_sink", tag, "checkpoint"))
+                          work_dir(spark, "stream_dedupe_sink", STATE_VERSION, tag, "checkpoint"))
     q.awaitTermination()
     return spark.read.schema(FLIGHT_SCHEMA).parquet(sink)
 
