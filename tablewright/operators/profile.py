@@ -134,6 +134,12 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, keep: Sequence[st
     cols = list(columns_of_kind(df, "numeric") if cols is None else cols)
     keys = list(keep) + ["column_name"]
     counts = value_count_table(to_long(df, cols, keep), keys).persist()
+    return describe_counts(counts, keys)
+
+
+def describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``describe`` from a value-count table (``keys..., value, c``)."""
+    keys = list(keys)
     basic = _summaries(counts, keys)
     quart = _quartiles_from_counts(counts, keys, _QUARTILES)
     out = null_safe_join(basic, quart, keys, "left")
@@ -238,21 +244,25 @@ def min_max(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple]:
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     """Equal-width bins from min to max (the last bin closed); empty bins are kept."""
-    long = to_long(df, cols).where(F.col("value").isNotNull())
-    ranges = long.groupBy("column_name").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    # One row per column: small, broadcast.
-    ranges = ranges.withColumn("_width", width)
+    return histogram_counts(value_count_table(to_long(df, cols), ["column_name"]), bins)
+
+
+def histogram_counts(counts: DataFrame, bins: int = 10) -> DataFrame:
+    """``histogram`` from a value-count table keyed by ``column_name``."""
+    present = counts.where(F.col("value").isNotNull())
+    ranges = present.groupBy("column_name").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    ranges = ranges.withColumn("_width", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     b = F.when(F.col("_width") == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("value") - F.col("_lo")) / F.col("_width")), F.lit(bins - 1))).cast("int")
-    counted = (long.join(F.broadcast(ranges), "column_name")
-               .groupBy("column_name", b.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
+    # One row per column: small, broadcast.
+    counted = (present.join(F.broadcast(ranges), "column_name")
+               .groupBy("column_name", b.alias("bin")).agg(F.sum("c").alias("n")))
     grid = ranges.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     lo = F.col("_lo") + F.col("bin") * F.col("_width")
     hi = F.col("_lo") + (F.col("bin") + 1) * F.col("_width")
     return (grid.join(counted, ["column_name", "bin"], "left")
             .select("column_name", "bin", lo.alias("lo"), hi.alias("hi"),
-                    F.coalesce(F.col("n"), F.lit(0)).alias("n")))
+                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
@@ -265,22 +275,33 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5)
 def box_stats_long(data: DataFrame, value: str = "value", by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
     """``box_stats`` of a long table, one group per ``by`` (e.g. ``column_name``)."""
     by = list(by)
-    data = data.where(F.col(value).isNotNull())
-    quart = quantile_columns(data, value, _QUARTILES, by)
+    counts = data.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("value")).agg(
+        F.count(F.lit(1)).alias("c"))
+    return box_stats_counts(counts, by, k)
+
+
+def box_stats_counts(counts: DataFrame, by: Sequence[str], k: float = 1.5,
+                     quartiles: DataFrame | None = None) -> DataFrame:
+    """Box statistics from a value-count table; ``quartiles`` (``by..., p25, p50, p75``)
+    may be passed when already computed."""
+    by = list(by)
+    present = counts.where(F.col("value").isNotNull())
+    quart = quartiles if quartiles is not None else _quartiles_from_counts(present, by, _QUARTILES)
+    quart = quart.select(*by, "p25", "p50", "p75")
     iqr = F.col("p75") - F.col("p25")
     quart = quart.withColumn("_lf", F.col("p25") - F.lit(k) * iqr).withColumn("_uf", F.col("p75") + F.lit(k) * iqr)
     if by:
-        joined = null_safe_join(data, quart, by)
+        joined = null_safe_join(present, quart, by)
     else:
         one = quart.first()
-        joined = data.select("*", *[F.lit(one[c] if one else None).cast("double").alias(c) for c in quart.columns])
-    x = F.col(value)
-    inside = (x >= F.col("_lf")) & (x <= F.col("_uf"))
+        joined = present.select("*", *[F.lit(one[c] if one else None).cast("double").alias(c) for c in quart.columns])
+    x = F.col("value")
+    outside = (x < F.col("_lf")) | (x > F.col("_uf"))
     return joined.groupBy(*by).agg(
         F.first("p25").alias("p25"), F.first("p50").alias("p50"), F.first("p75").alias("p75"),
         F.min(F.when(x >= F.col("_lf"), x)).alias("lower_whisker"),
         F.max(F.when(x <= F.col("_uf"), x)).alias("upper_whisker"),
-        F.sum((~inside).cast("long")).alias("outliers"))
+        F.sum(F.when(outside, F.col("c")).otherwise(0)).cast("long").alias("outliers"))
 
 
 def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -338,8 +359,14 @@ def qq_points_long(long: DataFrame) -> DataFrame:
     copy of a value gets its own consecutive rank.  The least-squares line of the
     ordered values on the normal quantiles and r repeat on every row of a column.
     """
-    data = long.where(F.col("value").isNotNull())
-    counts = data.groupBy("column_name", F.col("value").alias("v")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = value_count_table(long.where(F.col("value").isNotNull()), ["column_name"])
+    return qq_points_counts(counts)
+
+
+def qq_points_counts(counts: DataFrame) -> DataFrame:
+    """``qq_points_long`` from a value-count table keyed by ``column_name``."""
+    counts = counts.where(F.col("value").isNotNull()).select(
+        "column_name", F.col("value").alias("v"), F.col("c").alias("_c"))
     rt = running_total(counts, ["v"], "_c", ["column_name"], "_cum")
     sizes = rt.groupBy("column_name").agg(F.max("_cum").alias("_n"))
     ranks = rt.join(sizes, "column_name").select(

@@ -339,13 +339,18 @@ def clean_and_profile(spark: SparkSession, tables_dir: str, out_dir: str | None
     write_csv(cleaned, f"{base}/cleaned")
     continuous = [c for c in cleaned.columns if c == "age" or c in _doubles(cleaned)]
     numeric = [c for c in cleaned.columns if c != "record_no"]
-    P.describe(cleaned, numeric).write.mode("overwrite").parquet(f"{base}/summary")
-    P.histogram(cleaned, continuous, 10).write.mode("overwrite").parquet(f"{base}/histograms")
-    long = P.to_long(cleaned, continuous)
-    boxes = P.box_stats_long(long, "value", ["column_name"])
-    boxes.write.mode("overwrite").parquet(f"{base}/box_stats")
+    # One table of counts per (column, value) feeds every summary below.
+    counts = P.value_count_table(P.to_long(cleaned, numeric), ["column_name"]).persist()
+    summary = P.describe_counts(counts, ["column_name"]).persist()
+    summary.write.mode("overwrite").parquet(f"{base}/summary")
+    cont = counts.where(F.col("column_name").isin(continuous))
+    P.histogram_counts(cont, 10).write.mode("overwrite").parquet(f"{base}/histograms")
+    quart = summary.where(F.col("column_name").isin(continuous))
+    P.box_stats_counts(cont, ["column_name"], 1.5, quart).write.mode("overwrite").parquet(f"{base}/box_stats")
     P.log_if_positive(cleaned, continuous, ["record_no"]).write.mode("overwrite").parquet(f"{base}/log_columns")
-    P.qq_points_long(long).write.mode("overwrite").parquet(f"{base}/qq_points")
+    P.qq_points_counts(cont).write.mode("overwrite").parquet(f"{base}/qq_points")
+    counts.unpersist()
+    summary.unpersist()
     cleaned.unpersist()
     return cleaned
 

@@ -342,3 +342,25 @@ def test_smoking_rates_follow_the_list_page(spark, tables_mid):
         lo = nums[0]
         assert got[(0, lo)][1] == rate(t)
         assert got[(1, lo)][1] == float(np.rint(rate(t) * m / f * 1000) / 1000)
+
+
+def test_clean_and_profile_side_tables(spark, tables_odd, tmp_path):
+    from tablewright.plans import clinical
+
+    out = str(tmp_path / "profile")
+    cleaned = clinical.clean_and_profile(spark, tables_odd, out).toPandas()
+    boxes = spark.read.parquet(f"{out}/box_stats").toPandas().set_index("column_name")
+    hist = spark.read.parquet(f"{out}/histograms").toPandas()
+    qq = spark.read.parquet(f"{out}/qq_points").toPandas()
+    summary = spark.read.parquet(f"{out}/summary").toPandas().set_index("column_name")
+    for c in ("chol", "age", "oldpeak"):
+        v = cleaned[c].dropna().to_numpy(dtype=float)
+        p25, p50, p75 = np.quantile(v, [0.25, 0.5, 0.75])
+        iqr = p75 - p25
+        assert boxes.loc[c, "p50"] == pytest.approx(p50)
+        assert boxes.loc[c, "outliers"] == int(((v < p25 - 1.5 * iqr) | (v > p75 + 1.5 * iqr)).sum())
+        assert boxes.loc[c, "upper_whisker"] == pytest.approx(v[v <= p75 + 1.5 * iqr].max())
+        assert hist[hist.column_name == c]["n"].sum() == len(v)
+        assert len(qq[qq.column_name == c]) == len(v)
+        assert summary.loc[c, "count"] == len(v)
+        assert summary.loc[c, "std"] == pytest.approx(np.std(v, ddof=1))
