@@ -364,3 +364,23 @@ def test_clean_and_profile_side_tables(spark, tables_odd, tmp_path):
         assert len(qq[qq.column_name == c]) == len(v)
         assert summary.loc[c, "count"] == len(v)
         assert summary.loc[c, "std"] == pytest.approx(np.std(v, ddof=1))
+
+
+def test_listing_folder_with_a_format_absent(spark, tmp_path):
+    from tablewright.plans import cars
+    from tablewright.sources.files import write_csv, write_json_lines
+
+    # Listings made up for the test: digit-string models, a trailing space, a NULL model.
+    rows = [("800", 2010, 1.005, "Petrol", "csv", "b.csv", 2), ("0800", 2011, 2.675, "petrol ", "csv", "b.csv", 1),
+            ("Swift ", 2015, -3.5, "Diesel", "json", "a.json", 1), ("800", 2009, 9.0, "CNG", "json", "a.json", 2),
+            (None, 2001, None, None, "csv", "a.csv", 5), (None, 2002, 4.0, None, "json", "c.json", 1)]
+    df = spark.createDataFrame(rows, cars.LISTING_SCHEMA)
+    src = str(tmp_path / "src")
+    write_csv(df.where("src_format = 'csv'"), f"{src}/csv")
+    write_json_lines(df.where("src_format = 'json'"), f"{src}/json")
+    got = {r.car_model: r for r in cars.ingest_listings(spark, src, str(tmp_path / "staged")).collect()}
+    assert set(got) == {"800", "0800", "Swift ", None}
+    assert got["800"].src_file == "b.csv" and got["800"].price == 1.0
+    assert got["0800"].price == 2.68 and got["0800"].fuel == "petrol "
+    assert got["Swift "].price == -3.5
+    assert got[None].src_file == "a.csv" and got[None].price is None
