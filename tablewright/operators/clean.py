@@ -257,7 +257,15 @@ def filter_zscore(df: DataFrame, cols: Sequence[str], k: float = 3.0, tol: float
 
 
 def band_rate(value: Column, bands: Sequence[tuple]) -> Column:
-    """Rate of the inclusive band ``(lo, hi, rate)`` holding ``value`` (hi None = open)."""
+    """Rate of the inclusive band ``(lo, hi, rate)`` holding ``value`` (hi None = open).
+
+    The bands are a fixed, small lookup, so the range lookup is a ``CASE`` expression
+    rather than a join.  Overlapping bands are rejected.
+    """
+    ordered = sorted(bands, key=lambda b: b[0])
+    for (lo1, hi1, _), (lo2, _, _) in zip(ordered, ordered[1:]):
+        if hi1 is None or hi1 >= lo2:
+            raise ValueError(f"rate bands overlap: [{lo1}, {hi1}] and one starting at {lo2}")
     expr = None
     for lo, hi, rate in bands:
         cond = value >= F.lit(lo)

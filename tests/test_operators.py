@@ -384,3 +384,23 @@ def test_listing_folder_with_a_format_absent(spark, tmp_path):
     assert got["0800"].price == 2.68 and got["0800"].fuel == "petrol "
     assert got["Swift "].price == -3.5
     assert got[None].src_file == "a.csv" and got[None].price is None
+
+
+def test_band_rate_rejects_overlaps(spark):
+    with pytest.raises(ValueError):
+        C.band_rate(F.col("age"), [(18, 24, 0.1), (24, 30, 0.2)])
+    df = spark.createDataFrame([(17,), (18,), (24,), (25,), (99,), (None,)], "age int")
+    got = [r[0] for r in df.select(C.band_rate(F.col("age"), [(18, 24, 0.1), (25, None, 0.2)])).collect()]
+    assert got == [None, 0.1, 0.1, 0.2, 0.2, None]
+
+
+def test_read_lines_and_count(spark, tmp_path):
+    from tablewright.sources.files import read_lines
+
+    # Text made up for the test, with a blank line and repeated words.
+    (tmp_path / "a.txt").write_text("the cat\n\nthe  dog\n")
+    (tmp_path / "b.txt").write_text("The cat\n")
+    lines = read_lines(spark, str(tmp_path))
+    assert set(r.file_name for r in lines.collect()) == {"a.txt", "b.txt"}
+    got = {r.word: r.n for r in P.word_count(lines, "value", 1).collect()}
+    assert got == {"the": 2, "cat": 2, "": 2, "dog": 1, "The": 1}
