@@ -28,3 +28,26 @@ def test_approx_distinct_within_five_percent(spark, tables_mid):
     exact = {r.column_name: r.distinct for r in flights.distinct_counts(spark, tables_mid).collect()}
     for name, n in exact.items():
         assert abs(approx[name] - n) <= 0.05 * n + 1e-9, name
+
+
+def test_noise_perturb_laws(spark, tables_mid):
+    from tablewright.plans import wine
+
+    raw = wine.samples(spark, tables_mid).toPandas().sort_values("sample_id", kind="stable")
+    noisy = wine.noise_perturb(spark, tables_mid).toPandas().sort_values("sample_id", kind="stable")
+    again = wine.noise_perturb(spark, tables_mid).toPandas().sort_values("sample_id", kind="stable")
+    for c in wine.FEATURES:
+        a = raw.groupby("sample_id")[c].apply(sorted)
+        b = noisy.groupby("sample_id")[c].apply(sorted)
+        diffs = []
+        for sid in a.index:
+            for x, y in zip(a[sid], b[sid]):
+                if x is None or np.isnan(x):
+                    assert y is None or np.isnan(y)
+                    continue
+                diffs.append(y - x)
+        d = np.array(diffs)
+        m = len(d)
+        assert abs(d.mean()) <= 4 * 1.2 / np.sqrt(m)
+        assert abs(d.std(ddof=1) - 1.2) <= 0.05 * 1.2
+    assert np.allclose(noisy["Alcohol"].fillna(0).to_numpy(), again["Alcohol"].fillna(0).to_numpy())
