@@ -96,6 +96,16 @@ def distinct_by_text(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray,
     return np.concatenate([*parts, values[:0]]), np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int64)
 
 
+def log_ratios(counts: np.ndarray, texts: np.ndarray, least_texts: int, least_ratio: float) -> np.ndarray:
+    """How much more often, in logs, texts of class 1 have a feature than those of class 0.
+
+    Zero for features of fewer than ``least_texts`` texts and for ratios below ``least_ratio``.
+    """
+    share = (counts + 1) / (texts[:, None] + 2)
+    ratio = np.log(share[1]) - np.log(share[0])
+    return np.where((counts.sum(axis=0) >= least_texts) & (np.abs(ratio) >= least_ratio), ratio, 0.0)
+
+
 def sums_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The sum of each text's values; 0 for a text that has none."""
     return np.diff(np.concatenate([[0.0], np.cumsum(values, dtype=float)])[first])

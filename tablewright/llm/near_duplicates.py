@@ -11,9 +11,11 @@ At a similarity of 0.8 a pair shares no key with a chance of 5 in 10^8, and the
 is off by 0.04 (one standard deviation), of which ``MARGIN`` allows six.
 
 Equal sets are one class from the start, whatever their number.  Within a key, every class
-is first compared with the class of the smallest id alone.  Only where a key
-still holds several components are classes of different components compared, so
-a large group of copies costs as many comparisons as it has members.
+is first compared with the class of the smallest id alone, so a large group of copies costs as
+many comparisons as it has members.  Classes that still meet a similar one of another
+component are then joined by their rarest runs of words: sets that share 80% of their union
+also share one of the rarest fifth of either.  Variants of one text that are each too
+different from all others have their own runs there, and form no pairs.
 """
 
 from __future__ import annotations
@@ -26,12 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
-from tablewright.llm.textscan import SPACED, Words, lists, mix, scan_words, shingles, text_slices
+from tablewright.llm.textscan import SPACED, lists, mix, scan_words, shingles, text_slices
 from tablewright.session import read_table, reliable_checkpoint
 
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 MARGIN = 0.25
+#: A table of ids with at most this many rows may be copied to every executor.
+BROADCAST_IDS = 1_000_000
 _SIGNATURE = [f"s{k}" for k in range(HASHES * 2 // 64)]
 
 _rng = np.random.default_rng(20)
@@ -111,23 +115,31 @@ def estimated_similarity(left: str, right: str) -> Column:
     return (agreeing - F.lit(0.25)) / F.lit(0.75)
 
 
+def texts_of(ids: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``_id, _text`` of the documents in ``ids``, a checkpointed table with a column ``id``."""
+    ids = ids.select(F.col("id").alias("_known")).distinct()
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(ids, F.col("_id") == F.col("_known"), "left_semi")
+
+
+def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
+    for _, _, data, offsets in text_slices(column):
+        hashes, first = shingles(scan_words(data, offsets, SPACED), n)
+        for a, b in zip(first[:-1], first[1:]):
+            yield distinct(hashes[a:b])
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, n: int, percent: int, key: str, text: str) -> DataFrame:
     """Those of the pairs ``a, b`` whose full sets share ``percent`` of their union."""
-    texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
+    pairs = reliable_checkpoint(pairs)
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, key, text)
     both = (pairs.join(texts.withColumnRenamed("_text", "text_a"), F.col("a") == F.col("_id")).drop("_id")
             .join(texts.withColumnRenamed("_text", "text_b"), F.col("b") == F.col("_id")).drop("_id"))
 
-    def sets(column: pa.Array) -> Iterator[np.ndarray]:
-        for _, _, data, offsets in text_slices(column):
-            words: Words = scan_words(data, offsets, SPACED)
-            hashes, first = shingles(words, n)
-            for a, b in zip(first[:-1], first[1:]):
-                yield distinct(hashes[a:b])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for one, two in zip(sets(batch.column(2)), sets(batch.column(3))):
+            for one, two in zip(shingle_sets(batch.column(2), n), shingle_sets(batch.column(3), n)):
                 union = len(distinct(np.concatenate([one, two])))
                 keep.append(100 * (len(one) + len(two) - union) >= percent * union)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -136,6 +148,33 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, n: int, percent: int, key:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def rare_pairs(members: DataFrame, docs: DataFrame, n: int, percent: int, key: str, text: str) -> DataFrame:
+    """Pairs ``a, b`` of ``id, component`` that may share ``percent`` of their union across components.
+
+    With the runs of words in one order for all sets, here from the rarest, two such sets have one in common
+    among the first ``100 - percent`` per cent, and one more, of each.
+    """
+    kind = members.schema["id"].dataType.simpleString()
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, own in enumerate(shingle_sets(batch.column(1), n)):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(np.full(len(own), k))), pa.array(np.full(len(own), len(own))), pa.array(own.astype(np.int64))],
+                    names=["id", "size", "run"])
+
+    runs = texts_of(members, docs, key, text).mapInArrow(split, f"id {kind}, size long, run long")
+    often = runs.groupBy("run").agg(F.count(F.lit(1)).alias("times"))
+    first = (F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
+    rare = runs.join(often, "run").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("times", "run"))).alias("runs"))
+    rare = rare.select("id", "size", F.explode(F.slice("runs", F.lit(1), first)).alias("r")).where("r.times > 1")
+    rare = reliable_checkpoint(rare.select("id", "size", F.col("r.run").alias("run")).join(members, "id"))
+    x, y = rare.alias("x"), rare.alias("y")
+    return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.id") < F.col("y.id"))
+                   & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
@@ -170,11 +209,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "
         F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     open_members = reliable_checkpoint(placed.join(split.select("band"), "band").join(
         signatures, F.col("id") == F.col("doc_id")).drop("doc_id"))
-    across = (open_members.alias("x").join(open_members.alias("y"), (F.col("x.band") == F.col("y.band"))
-              & (F.col("x.component") < F.col("y.component"))
-              & (estimated_similarity("x", "y") >= percent / 100 - MARGIN))
-              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-              .join(pairs, ["a", "b"], "left_anti"))
+    near = open_members.alias("x").join(
+        open_members.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+        & (estimated_similarity("x", "y") >= percent / 100 - MARGIN), "left_semi").select("id", "component").distinct()
+    across = rare_pairs(reliable_checkpoint(near), docs, n, percent, key, text).join(pairs, ["a", "b"], "left_anti")
     more = reliable_checkpoint(similar_pairs(across, docs, n, percent, key, text))
     groups = connected_components(links.union(more)) if more.take(1) else groups
 

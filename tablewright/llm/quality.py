@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.labelled import (FEATURES, class_counts, distinct_by_text, gather, held_out, sample_rows, scored,
-                                      sigmoid, sums_by_text, training_rows)
+from tablewright.llm.labelled import (FEATURES, class_counts, distinct_by_text, gather, held_out, log_ratios, sample_rows,
+                                      scored, sigmoid, sums_by_text, training_rows)
 from tablewright.llm.textscan import SPACED, gram_hashes, mix, scan_words
 from tablewright.session import read_table
 
@@ -49,13 +49,6 @@ def ngram_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return distinct_by_text(np.concatenate([*parts, columns[0][:0]]), np.cumsum(size))
 
 
-def log_count_ratios(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """How much more often, in logs, texts of class 1 have a feature than those of class 0."""
-    share = (counts + 1) / (texts[:, None] + 2)
-    ratio = np.log(share[1]) - np.log(share[0])
-    return np.where((counts.sum(axis=0) >= MIN_TEXTS) & (np.abs(ratio) >= MIN_RATIO), ratio, 0.0)
-
-
 def dual_coordinate_descent(features: np.ndarray, first: np.ndarray, values: np.ndarray, sign: np.ndarray,
                             cost: np.ndarray, epochs: int = 15) -> tuple[np.ndarray, float]:
     """``(weights, bias)`` of the linear model with the least hinge loss and squared weights.
@@ -113,7 +106,7 @@ def fit_quality(rows: DataFrame, limit: int = FIT_ROWS) -> QualityModel:
     one class, or none, every text gets that class's share, smoothed.
     """
     counts, texts = class_counts(rows, ngram_features)
-    model = QualityModel(log_count_ratios(counts, texts), np.zeros(FEATURES), 0.0, 0.0, float(np.log((texts[1] + 1) / (texts[0] + 1))))
+    model = QualityModel(log_ratios(counts, texts, MIN_TEXTS, MIN_RATIO), np.zeros(FEATURES), 0.0, 0.0, float(np.log((texts[1] + 1) / (texts[0] + 1))))
     if not texts.all():
         return model
     table, features, first = gather(sample_rows(rows, limit), ngram_features, model.ratio != 0, ["key", "label"])

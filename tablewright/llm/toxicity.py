@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.labelled import (FEATURES, class_counts, distinct_by_text, gather, held_out, sample_rows, scored,
-                                      sigmoid, sums_by_text, training_rows)
-from tablewright.llm.textscan import LETTERS, gram_hashes, scan_words, text_slices
+from tablewright.llm.labelled import (FEATURES, class_counts, distinct_by_text, gather, held_out, log_ratios, sample_rows,
+                                      scored, sigmoid, sums_by_text, training_rows)
+from tablewright.llm.textscan import LETTERS, gram_hashes, prefix_hashes, range_hash, scan_words, text_slices
 from tablewright.session import read_table
 
 #: The classifier is fitted to about this many labelled rows at most.
 FIT_ROWS = 10_000
+#: What a given label adds to the log odds, as a voter that is right 19 times out of 20.
+LABEL_WEIGHT = float(np.log(19))
 #: Words that labelled rows suggest, at most, and the voters they are dealt to.
 LEARNED_WORDS, LEARNED_VOTERS = 48, 7
 
@@ -49,9 +51,23 @@ def phrase_hashes() -> np.ndarray:
 
 
 def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of each text, hashed to ``FEATURES`` columns."""
+    """Columns for each text's words and for their first 5 and 7 bytes.
+
+    Beginnings stand for all forms of a word, as languages with many endings have them.  Up to four
+    occurrences of each have columns of their own, so that a word that is harmless once may count when it returns.
+    """
     words = scan_words(data, offsets, LETTERS)
-    return distinct_by_text((words.hash % np.uint64(FEATURES)).astype(np.int32), words.first)
+    prefix = prefix_hashes(LETTERS.folded[data])
+    stems = [range_hash(prefix, words.start, np.minimum(words.end, words.start + n)) + np.uint64(n) for n in (5, 7)]
+    columns = (np.column_stack([words.hash, *stems]) % np.uint64(FEATURES)).astype(np.int64)
+    parts = []
+    for a, b in zip(words.first, words.first[1:]):
+        own = np.sort(columns[a:b], axis=None)
+        place = np.arange(len(own))
+        again = place - np.maximum.accumulate(np.where(np.concatenate([[True], own[1:] != own[:-1]])[:len(own)], place, 0))
+        parts.append(((own + again * 77_773) % FEATURES)[again < 4])
+    first = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int64)
+    return distinct_by_text(np.concatenate([*parts, columns[:0].ravel()]).astype(np.int32), first)
 
 
 def voter_table(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -74,12 +90,13 @@ def voter_table(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 def votes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Each text's votes, a bit for each voter."""
-    words = scan_words(data, offsets, LETTERS)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
     out = np.zeros(len(offsets) - 1, np.int64)
-    fired = table[(words.hash % np.uint64(FEATURES)).astype(np.int64)]
+    columns, first = word_features(data, offsets)
+    fired = table[columns]
     hits = np.flatnonzero(fired)
-    np.bitwise_or.at(out, text[hits], fired[hits].astype(np.int64))
+    np.bitwise_or.at(out, np.searchsorted(first, hits, "right") - 1, fired[hits].astype(np.int64))
+    words = scan_words(data, offsets, LETTERS)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
     pairs = np.flatnonzero(np.isin(gram_hashes(words.hash, 2), phrase_hashes()))
     np.bitwise_or.at(out, text[pairs[text[pairs] == text[pairs + 1]]] if len(pairs) else pairs, 1 << (VOTERS - 2))
     loud = np.flatnonzero((data[:-1] == ord("!")) & (data[1:] == ord("!")))
@@ -152,7 +169,7 @@ def label_model(everything: np.ndarray, labelled: np.ndarray, rounds: int = 30)
     return out
 
 
-def fit_sparse_logistic(features: np.ndarray, first: np.ndarray, target: np.ndarray, penalty: float = 2e-3,
+def fit_sparse_logistic(features: np.ndarray, first: np.ndarray, target: np.ndarray, penalty: float = 1e-3,
                         steps: int = 300) -> tuple[np.ndarray, float]:
     """``(weights, bias)`` of a logistic model of soft labels with few weights that are not zero.
 
@@ -210,8 +227,11 @@ def fit_toxicity(docs: DataFrame, rows: DataFrame, limit: int = FIT_ROWS) -> Tox
         features, first = word_features(data, offsets)
         return np.insert(features, first[1:], FEATURES + votes(data, offsets, table)), first + np.arange(len(first))
 
-    _, features, first = gather(sample_rows(rows, limit), with_votes, np.ones(FEATURES + (1 << VOTERS), bool), ["label"])
-    target = chance[features[first[1:] - 1] - FEATURES]
+    keep = np.concatenate([log_ratios(counts, texts, 5, 0.5) != 0, np.ones(1 << VOTERS, bool)])
+    table_rows, features, first = gather(sample_rows(rows, limit), with_votes, keep, ["label"])
+    prior = np.clip(chance[features[first[1:] - 1] - FEATURES], 1e-3, 1 - 1e-3)
+    # The row's own label is one more voter.
+    target = sigmoid(np.log(prior / (1 - prior)) + LABEL_WEIGHT * (2 * table_rows["label"].to_numpy(float) - 1))
     features = np.delete(features, first[1:] - 1)
     return ToxicityModel(*fit_sparse_logistic(features, first - np.arange(len(first)), target))
 
