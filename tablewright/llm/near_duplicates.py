@@ -11,7 +11,8 @@ At a similarity of 0.8 a pair shares no key with a chance of 5 in 10^8, and the
 is off by 0.04 (one standard deviation), of which ``MARGIN`` allows six.
 
 Equal sets are one class from the start, whatever their number.  Within a key, every class
-is first compared with the class of the smallest id alone, so a large group of copies costs as
+is first compared with one hub alone: the class that shares its keys with the most others, which is
+the original rather than one of its variants.  A large group thus costs as
 many comparisons as it has members.  Classes that still meet a similar one of another
 component are then joined by their rarest runs of words: sets that share 80% of their union
 also share one of the rarest fifth of either.  Variants of one text that are each too
@@ -192,9 +193,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "
     members = heads.select("doc_id", F.explode("bands").alias("band"))
 
     # A key that only one class has links nothing.
-    shared = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = reliable_checkpoint(members.join(shared, "band"))
-    pairs = met.where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    fame = met.groupBy("doc_id").agg(F.sum("n").alias("fame"))
+    hubs = met.join(fame, "doc_id").groupBy("band").agg(F.max(F.struct("fame", "doc_id"))["doc_id"].alias("hub"))
+    pairs = met.join(hubs, "band").where("hub != doc_id").select(
+        F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct()
     likely = (pairs.join(signatures.alias("x"), F.col("a") == F.col("x.doc_id"))
               .join(signatures.alias("y"), F.col("b") == F.col("y.doc_id"))
               .where(estimated_similarity("x", "y") >= percent / 100 - MARGIN).select("a", "b"))
