@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.textscan import mix, powers, prefix_hashes, range_hash, ranges, text_slices
-from tablewright.session import read_table, reliable_checkpoint
+from tablewright.session import fresh_dir, read_table, reliable_checkpoint
 
 SPAN, GRAM = 200, 24
 #: Different pieces around one anchor that are sorted together at most.
@@ -39,6 +39,8 @@ CROWD = 5_000
 #: Pieces that one call sorts, on average.
 PIECES_PER_CELL = 2_000
 SHALLOW_WORDS = 6
+#: A table of pieces or ranges with at most this many rows may be copied to every executor.
+BROADCAST_ROWS = 500_000
 
 _PIECE = "start int, end int, length int, lead int, copies int, anchor long, piece long"
 
@@ -203,9 +205,16 @@ def shared_reach(anchors: list[int], leads: list[int], bodies: list[bytes]) -> t
     return before, after
 
 
+def small(df: DataFrame) -> DataFrame:
+    """The table, to be sent to the texts if it is small enough; else the texts are shuffled to it."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, start, end``: byte ranges, possibly overlapping, that make up all repeated passages."""
-    pieces = reliable_checkpoint(document_pieces(docs, key, text))
+    path = fresh_dir(docs.sparkSession, "pieces")
+    document_pieces(docs, key, text).write.parquet(path)
+    pieces = docs.sparkSession.read.parquet(path)
     anchors = pieces.groupBy("anchor").agg(
         F.sum("copies").alias("n"), F.min("piece").alias("least"), F.max("piece").alias("most"))
     repeated = pieces.join(anchors.where("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("mixed")), "anchor")
@@ -215,7 +224,7 @@ def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     heads = counted.where("mixed and id = head")
     crowded = heads.groupBy("anchor").agg(F.count(F.lit(1)).alias("around")).where(F.col("around") > CROWD)
-    heads = heads.join(crowded, "anchor", "left")
+    heads = small(reliable_checkpoint(heads.join(crowded, "anchor", "left")))
     body = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("binary").alias("_body"))
     heads = reliable_checkpoint(body.join(heads, "doc_id").select(
         "doc_id", "start", "lead", "anchor", "n", "around", F.expr("substring(_body, start + 1, length)").alias("body")))
@@ -251,8 +260,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     bytes are cut, ``kept`` may begin or end within a character.  Ids must be unique and not null.  A table
     without rows gives no rows; other columns are ignored.
     """
-    spans = repeated_ranges(docs, key, text).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = small(reliable_checkpoint(repeated_ranges(docs, key, text).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_list(F.struct("start", "end")).alias("spans"))))
     both = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("_text")).join(
         spans, F.col("doc_id") == F.col("_id"), "left")
 
