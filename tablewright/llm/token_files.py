@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +106,7 @@ class WordMemo:
         odd = [w for w in words if self.APART in w]
         words = [w for w in words if self.APART not in w]
         joined = f" {self.APART} ".join(words)
-        ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
         marks = np.flatnonzero(ids == self.mark[0])
         lengths = np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
         ids = np.delete(ids, marks)
@@ -127,9 +128,9 @@ class WordMemo:
         words = [t.replace("\n", " ").split(" ") for t in texts]
         new = set().union(*words) - self.index.keys()
         if new:
-            self.learn(sorted(new))
+            self.learn(list(new))
         count = np.array([len(w) for w in words])
-        index = np.fromiter((self.index[w] for own in words for w in own), np.int64, count.sum())
+        index = np.fromiter(map(self.index.__getitem__, chain.from_iterable(words)), np.int64, count.sum())
         length = self.length[index]
         total = np.concatenate([[0], np.cumsum(length)])
         edges = np.concatenate([[0], np.cumsum(count)])
