@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, keyed_uniform, missing, present_value
+from tablewright.functions.columns import col, keyed_uniform, missing, present, present_value
 from tablewright.operators.profile import missing_fraction, modes, skewness_corrected, to_long
 from tablewright.operators.ranking import quantile_columns
 
@@ -205,7 +205,7 @@ def clip(df: DataFrame, bounds: Mapping[str, tuple]) -> DataFrame:
         if lo is not None:
             out = F.when(e < F.lit(lo), F.lit(lo).cast(typ)).otherwise(out)
         if hi is not None:
-            out = F.when(e > F.lit(hi), F.lit(hi).cast(typ)).otherwise(out)
+            out = F.when((e > F.lit(hi)) & present(df, c), F.lit(hi).cast(typ)).otherwise(out)
         exprs[c] = out
     return _replace(df, exprs)
 

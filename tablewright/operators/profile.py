@@ -75,7 +75,7 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 def missing_fraction(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """``column_name, missing_share``: missing rows over all rows (NULL when no rows)."""
     nc = null_counts(df, cols)
-    return nc.select("column_name", (F.col("missing") / (F.col("missing") + F.col("present"))).alias("missing_share"))
+    return nc.select("column_name", F.try_divide(F.col("missing"), F.col("missing") + F.col("present")).alias("missing_share"))
 
 
 def missing_share(df: DataFrame, decimals: int = 2, cols: Sequence[str] | None = None) -> DataFrame:

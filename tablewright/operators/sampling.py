@@ -11,10 +11,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import keyed_uniform
+from tablewright.functions.columns import col, keyed_uniform
 from tablewright.operators.ranking import global_rank
 
 
@@ -30,6 +30,16 @@ def drop_last(df: DataFrame, n: int, order_by: str) -> DataFrame:
     return df.join(F.broadcast(last), order_by, "left_anti")
 
 
+def copy_key(df: DataFrame, key: str) -> Column:
+    """A key for random draws that tells repeated rows apart.
+
+    The first row of each ``key`` has the key itself, later ones have their number behind it.  Rows that
+    share a key are numbered by their contents, so equal rows may swap numbers, which changes nothing.
+    """
+    number = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(*[col(c) for c in df.columns])))
+    return F.when(number == 1, col(key).cast("string")).otherwise(F.concat_ws("#", col(key), number))
+
+
 def sample_fraction(df: DataFrame, fraction: float, key: Column, seed: int = 42,
                     purpose: str = "sample") -> DataFrame:
     """Bernoulli sample: each row kept when its keyed draw is below ``fraction``."""

@@ -97,14 +97,20 @@ LABEL_ENCODE_SQL = "SELECT " + ", ".join(
     for c in STRING_COLUMNS) + " FROM census_people"
 
 
+#: A lookup with at most this many rows may be copied to every executor.
+BROADCAST_LOOKUP = 100_000
+
+
 def full_outer_lookup(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Full outer equi-join with a small lookup, without shuffling the large side.
 
     Matching rows and unmatched large-side rows come from a left join on the
     broadcast lookup; lookup rows without a match (found against the distinct keys
     of the large side) are appended with NULL large-side columns.  A hot key then
-    costs nothing extra, unlike a shuffled full outer join.
+    costs nothing extra, unlike a shuffled full outer join, which a larger lookup gets.
     """
+    if lookup.count() > BROADCAST_LOOKUP:
+        return df.join(lookup, df[left_on] == lookup[right_on], "full_outer")
     left = df.join(F.broadcast(lookup), df[left_on] == lookup[right_on], "left")
     keys = df.select(F.col(left_on).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     unmatched = lookup.join(keys, lookup[right_on] == keys["__k"], "left_anti")
@@ -132,7 +138,7 @@ def prepare_and_enrich_rows(raw: DataFrame, lookup: DataFrame, out_dir: str) ->
     typed = trim_strings(cast_floats_to_int(raw))
     P.null_counts(typed).write.mode("overwrite").parquet(f"{out_dir}/null_counts")
     prepared = prepare(raw)
-    P.group_mean(prepared, ["marital_status"], "capital_gain", "mean_capital_gain").write.mode(
+    P.group_mean(typed, ["marital_status"], "capital_gain", "mean_capital_gain").write.mode(
         "overwrite").parquet(f"{out_dir}/capital_gain_by_status")
     prepared.where(F.col("marital_status") == "Divorced").write.mode("overwrite").parquet(f"{out_dir}/divorced")
     joined = full_outer_lookup(prepared, lookup, "marital_status", "marital_status_statistics")

@@ -620,13 +620,18 @@ def chart_age_rates(spark: SparkSession, tables_dir: str) -> list[tuple]:
     pages = read_table(spark, tables_dir, "health_pages").where(F.col("url") == CHART_URL)
     latest = pages.orderBy(F.col("fetched_at").desc(), F.col("page_id").desc()).limit(1)
     series = chart_series(latest, CHART_PHRASE, 7).orderBy("position").collect()  # eight values
-    return [(lo, hi, r["value"] / 100.0) for (lo, hi), r in zip(CHART_AGE_BANDS, series)]
+    return [(lo, hi, r["value"] / 100.0) for (lo, hi), r in zip(CHART_AGE_BANDS, series, strict=bool(series))]
+
+
+def labelled_exams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All exams with a target.  The export's last two records carry no data and go first, from
+    the whole table, so that no labelled exam is taken for one of them."""
+    return drop_last(exams(spark, tables_dir), 2, "record_no").where(F.col("target").isNotNull())
 
 
 def impute_and_repair(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Repairs the modeling columns and draws missing smoking status at chart-page rates."""
-    df = exams(spark, tables_dir).where(F.col("target").isNotNull())
-    base = drop_last(df, 2, "record_no").select("record_no", *MODEL_COLUMNS)
+    base = labelled_exams(spark, tables_dir).select("record_no", *MODEL_COLUMNS)
     flags = ["painloc", "painexer", "fbs", "prop", "nitr", "pro", "diuretic", "exang"]
     out = C.repair_domain(base, {**{f: [0, 1] for f in flags}, "cp": [1, 2, 3, 4], "slope": [1, 2, 3]})
     out = C.repair_range(out, "trestbps", 100.0, None, basis="all")
@@ -677,8 +682,7 @@ def impute_and_classify(spark: SparkSession, tables_dir: str, seed: int = SEED)
     from pyspark.ml.classification import RandomForestClassifier
 
     data = impute_and_repair(spark, tables_dir, seed).withColumnRenamed("smoke", "smoke_chart")
-    raw_smoke = drop_last(exams(spark, tables_dir).where(F.col("target").isNotNull()), 2, "record_no").select(
-        "record_no", F.col("smoke").alias("smoke_raw"))
+    raw_smoke = labelled_exams(spark, tables_dir).select("record_no", F.col("smoke").alias("smoke_raw"))
     data = data.join(raw_smoke, "record_no")
     by_sex = list_age_sex_rates(spark, tables_dir)
     rate = F.when(F.col("sex") == 0, C.band_rate(F.col("age"), by_sex[0]) if by_sex[0] else F.lit(None)).when(

@@ -17,7 +17,7 @@ from tablewright.functions.columns import (
 )
 from tablewright.operators import profile as P
 from tablewright.operators.clean import iqr_bounds
-from tablewright.operators.sampling import sample_fraction, sample_n
+from tablewright.operators.sampling import copy_key, sample_fraction, sample_n
 from tablewright.plans import sql as S
 from tablewright.session import read_table, work_dir
 from tablewright.sources.files import write_csv
@@ -393,21 +393,24 @@ def delay_lowess(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_exact_n(spark: SparkSession, tables_dir: str, n: int = 10000, seed: int = 1) -> DataFrame:
     """Exactly min(n, rows) records drawn without replacement, reproducibly."""
     df = flights(spark, tables_dir)
-    out = sample_n(df, n, F.col("leg_id"), seed, "sample_n")
-    return out.select("leg_id", "Origin", "Dest", "UniqueCarrier", "DepDelay", "ArrDelay")
+    keyed = df.withColumn("_key", copy_key(df, "leg_id"))
+    return sample_n(keyed, n, F.col("_key"), seed, "sample_n").drop("_key")
 
 
 SAMPLE_EXACT_N_SQL = """
-SELECT leg_id, Origin, Dest, UniqueCarrier, DepDelay, ArrDelay FROM flight_legs
-ORDER BY ('0x' || substr(md5('1:sample_n:' || CAST(leg_id AS VARCHAR)), 1, 8))::BIGINT, leg_id
+WITH n AS (SELECT *, row_number() OVER (PARTITION BY leg_id) AS copy_no FROM flight_legs),
+k AS (SELECT *, leg_id || CASE WHEN copy_no = 1 THEN '' ELSE '#' || copy_no END AS draw_key FROM n)
+SELECT * EXCLUDE (copy_no, draw_key) FROM k
+ORDER BY ('0x' || substr(md5('1:sample_n:' || draw_key), 1, 8))::BIGINT, draw_key
 LIMIT 10000
 """
 
 
 def sample_text_records(records: DataFrame, out_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of records held as text (every column a string),
-    keyed by ``leg_id``, written as CSV with header (overwriting) and read back as text."""
-    sample = sample_fraction(records, fraction, F.col("leg_id"), seed, "sample")
+    keyed by ``leg_id`` and the number of its copy, written as CSV with header (overwriting) and read back as text."""
+    keyed = records.withColumn("_key", copy_key(records, "leg_id"))
+    sample = sample_fraction(keyed, fraction, F.col("_key"), seed, "sample").drop("_key")
     write_csv(sample, out_dir)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in records.columns])
     return records.sparkSession.read.schema(schema).csv(out_dir, header=True)

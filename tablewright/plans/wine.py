@@ -20,7 +20,7 @@ from tablewright.operators import models as M
 from tablewright.operators import profile as P
 from tablewright.operators.clean import drop_incomplete, filter_zscore
 from tablewright.operators.models import pairwise_products
-from tablewright.operators.sampling import exact_split
+from tablewright.operators.sampling import copy_key, exact_split
 from tablewright.plans import sql as S
 from tablewright.session import read_table, work_dir
 from tablewright.sources.tables import drop_tables, save_table
@@ -66,14 +66,21 @@ CLEAN_STAGE_SQL = _clean_sql()
 def exact_split_job(spark: SparkSession, tables_dir: str, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
     """Exactly ceil(0.2 n) shuffled rows go to 'test'."""
     df = samples(spark, tables_dir)
-    return exact_split(df, fraction, F.col("sample_id"), seed, "split").select("sample_id", LABEL, "split")
+    return split_samples(df, fraction, seed).select("sample_id", LABEL, "split")
+
+
+def split_samples(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """``exact_split`` in which repeated samples are drawn on their own."""
+    return exact_split(df.withColumn("_key", copy_key(df, "sample_id")), fraction, F.col("_key"), seed, "split").drop("_key")
 
 
 EXACT_SPLIT_JOB_SQL = """
-WITH d AS (SELECT sample_id, Wine, ('0x' || substr(md5('42:split:' || CAST(sample_id AS VARCHAR)), 1, 8))::BIGINT
-                  / 4294967296.0 AS u FROM wine_samples),
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY sample_id) AS copy_no FROM wine_samples),
+k AS (SELECT *, sample_id || CASE WHEN copy_no = 1 THEN '' ELSE '#' || copy_no END AS draw_key FROM c),
+d AS (SELECT sample_id, Wine, draw_key, ('0x' || substr(md5('42:split:' || draw_key), 1, 8))::BIGINT
+             / 4294967296.0 AS u FROM k),
 n AS (SELECT CAST(ceil(count(*) * 0.2 - 1e-9) AS BIGINT) AS t FROM d)
-SELECT sample_id, Wine, CASE WHEN row_number() OVER (ORDER BY u, sample_id) <= t THEN 'test' ELSE 'train' END AS split
+SELECT sample_id, Wine, CASE WHEN row_number() OVER (ORDER BY u, draw_key) <= t THEN 'test' ELSE 'train' END AS split
 FROM d, n
 """
 
@@ -153,7 +160,7 @@ def noise_perturb(spark: SparkSession, tables_dir: str, std: float = 1.2, seed:
 # --------------------------------------------------------------------- classifiers
 
 def _split_scaled(cleaned: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
-    split = exact_split(cleaned, 0.2, F.col("sample_id"), seed, "split").persist()
+    split = split_samples(cleaned, 0.2, seed).persist()
     train = split.where(F.col("split") == "train")
     params = fit_minmax(train, FEATURES)
     scaled = apply_minmax(split, params).persist()
@@ -210,47 +217,42 @@ def _selection(spark: SparkSession, tables_dir: str, seed: int = SEED, stage: bo
         scores.append((name, acc))
         fitted[name] = (model, feats)
     if stage:
-        # The raw and normalized stages are spent once every feature table is written.
-        drop_tables(spark, ["wine_raw", "wine_normalized"])
+        # The raw stage is spent once every feature table is written.
+        drop_tables(spark, ["wine_raw"])
     base = dict(scores)["base"]
     promoted = M.promote(base, [(n, a) for n, a in scores if n != "base"], 0.01, "base", "product")
     return scores, promoted, fitted, test
 
 
 def feature_set_selection(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Validation accuracy of logistic regression per feature set and the promoted set."""
-    scores, promoted, _, _ = _selection(spark, tables_dir, seed, stage=True)
+    """Validation accuracy of logistic regression per feature set and the promoted set, whose
+    test under noise is written beside it."""
+    scores, promoted, fitted, test = _selection(spark, tables_dir, seed, stage=True)
+    accuracy_under_noise(dict(scores)[promoted], promoted, fitted, test.persist(), seed=seed).write.mode("overwrite").parquet(
+        work_dir(spark, "wine_noise_test"))
     rows = [(n, float(a), n == promoted) for n, a in scores]
     return spark.createDataFrame(rows, "feature_set string, val_accuracy double, promoted boolean")
 
 
-def noise_robustness(spark: SparkSession, tables_dir: str, std: float = 1.2, trials: int = 50,
-                     level: float = 0.95, seed: int = SEED) -> DataFrame:
-    """Clean accuracy of the promoted model and its mean over noisy copies of the
-    validation rows, with a normal interval (se = population std / sqrt(trials))."""
+def noise_robustness(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """The promoted model's accuracy on clean and on noisy validation rows."""
     scores, promoted, fitted, test = _selection(spark, tables_dir, seed, stage=False)
-    model, feats = fitted[promoted]
-    clean_acc = dict(scores)[promoted]
-    noisy = M.noise_trials(test, FEATURES, std, trials, F.col("sample_id"), seed, "robustness")
+    return accuracy_under_noise(dict(scores)[promoted], promoted, fitted, test, seed=seed)
+
+
+def accuracy_under_noise(clean_acc: float, promoted: str, fitted: dict, test: DataFrame, std: float = 1.2,
+                     trials: int = 50, seed: int = SEED) -> DataFrame:
+    """Clean accuracy of the promoted model and its mean over noisy copies of the validation
+    rows, with a 95% normal interval (1.96 times the population std over sqrt(trials))."""
+    spark, (model, _) = test.sparkSession, fitted[promoted]
+    keyed = test.withColumn("_key", copy_key(test, "sample_id"))
+    noisy = M.noise_trials(keyed, FEATURES, std, trials, F.col("_key"), seed, "robustness")
     derived = _feature_sets(noisy)[promoted][0]
     pred = model.transform(derived.withColumn("label", F.col(LABEL).cast("double")))
     per_trial = pred.groupBy("trial").agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc"))
     st = per_trial.agg(F.avg("acc").alias("m"), F.stddev_pop("acc").alias("sd")).first()
-    z = _z(level)
+    z = 1.96
     se = (st["sd"] or 0.0) / math.sqrt(trials)
     row = (float(clean_acc), float(st["m"]), se, float(st["m"]) - z * se, float(st["m"]) + z * se, trials)
     return spark.createDataFrame([row], "clean_accuracy double, noisy_mean double, se double, ci_low double, "
                                         "ci_high double, trials int")
-
-
-def _z(level: float) -> float:
-    # Two-sided standard normal critical value by bisection on erf.
-    target = level
-    lo, hi = 0.0, 10.0
-    for _ in range(100):
-        mid = (lo + hi) / 2
-        if math.erf(mid / math.sqrt(2)) < target:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2

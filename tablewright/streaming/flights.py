@@ -15,6 +15,7 @@ restarted without losing or double-counting records.
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def daily_delay_updates(records: DataFrame, late_days: int = LATE_DAYS) -> DataF
     return legs.groupBy("flight_date", "Origin").agg(
         F.count(F.lit(1)).alias("legs"),
         F.sum((F.col("Cancelled") == 1).cast("long")).alias("cancelled"),
-        F.avg("DepDelay").alias("mean_dep_delay"))
+        F.avg(F.when(~F.isnan("DepDelay"), F.col("DepDelay"))).alias("mean_dep_delay"))
 
 
 def start_daily_delays(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -93,10 +94,16 @@ def _table_glob(tables_dir: str) -> str:
     return os.path.join(tables_dir, "flight_legs.parquet*")
 
 
+def folder_tag(tables_dir: str) -> str:
+    """A name for a table folder's own state: its last part and a checksum of its full path."""
+    path = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    return f"{os.path.basename(os.path.normpath(path))}-{zlib.crc32(path.encode()):08x}"
+
+
 def daily_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the daily aggregate over the delivered records until caught up, then
     returns the result table."""
-    tag = os.path.basename(os.path.normpath(tables_dir))
+    tag = folder_tag(tables_dir)
     out_dir = work_dir(spark, "stream_daily_delays", STATE_VERSION, tag, "out")
     q = start_daily_delays(spark, _table_glob(tables_dir), out_dir,
                            work_dir(spark, "stream_daily_delays", STATE_VERSION, tag, "checkpoint"))
@@ -121,7 +128,7 @@ def start_dedupe_sink(spark: SparkSession, source: str, sink: str, checkpoint: s
 
 def dedupe_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the exactly-once sink over the delivered records and returns the sink table."""
-    tag = os.path.basename(os.path.normpath(tables_dir))
+    tag = folder_tag(tables_dir)
     sink = work_dir(spark, "stream_dedupe_sink", STATE_VERSION, tag, "table")
     q = start_dedupe_sink(spark, _table_glob(tables_dir), sink,
                           work_dir(spark, "stream_dedupe_sink", STATE_VERSION, tag, "checkpoint"))
