@@ -83,54 +83,66 @@ def unpack(words: np.ndarray, steps: np.ndarray, n: int) -> np.ndarray:
     return out[:n]
 
 
+class Numbers(dict):
+    """Numbers words as they are first looked up, and lists those that are new."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordMemo:
     """Encodes texts through a tokenizer that treats words apart, each distinct word once.
 
     Ids are kept for up to ``LIMIT`` words; then the memo starts anew.
     """
 
-    LIMIT = 1_000_000
+    LIMIT = 2_000_000
     APART = "\0"
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
-        self.mark = self.tokenizer.encode(self.APART, add_special_tokens=False).ids
+        self.mark = self.tokenizer.encode(self.APART, add_special_tokens=False).ids[0]
         self.clear()
 
     def clear(self) -> None:
-        self.index: dict[str, int] = {"": 0}
-        self.start, self.length, self.ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self.numbers = Numbers()
+        self.start, self.length, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def learn(self, words: list[str]) -> None:
-        """Encodes new words in one go, with a mark between them that no other word contains."""
-        odd = [w for w in words if self.APART in w]
-        words = [w for w in words if self.APART not in w]
-        joined = f" {self.APART} ".join(words)
-        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
-        marks = np.flatnonzero(ids == self.mark[0])
-        lengths = np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
-        ids = np.delete(ids, marks)
-        for w in odd:
-            own = self.tokenizer.encode(w, add_special_tokens=False).ids
-            ids, lengths = np.concatenate([ids, np.array(own, np.uint32)]), np.append(lengths, len(own))
-        if not words:
-            lengths = lengths[1:]
-        for w in words + odd:
-            self.index[w] = len(self.index)
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.length = np.concatenate([self.length, lengths])
+        """Encodes new words in one go, with a mark between them; words that hold the mark go one by one."""
+        odd = np.fromiter((self.APART in w for w in words), bool, len(words))
+        plain = [w for w in words if self.APART not in w]
+        start, length, ids = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), np.zeros(0, np.uint32)
+        if plain:
+            joined = f" {self.APART} ".join(plain)
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            marks = np.flatnonzero(ids == self.mark)
+            length[~odd] = np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
+            ids = np.delete(ids, marks)
+            start[~odd] = np.cumsum(length[~odd]) - length[~odd]
+        for k in np.flatnonzero(odd):
+            own = self.tokenizer.encode(words[k], add_special_tokens=False).ids
+            start[k], length[k] = len(ids), len(own)
+            ids = np.concatenate([ids, np.array(own, np.uint32)])
+        self.start = np.concatenate([self.start, len(self.ids) + start])
+        self.length = np.concatenate([self.length, length])
         self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """``(ids of all texts, how many each has)``."""
-        if len(self.index) > self.LIMIT:
+        if len(self.numbers) > self.LIMIT:
             self.clear()
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*words) - self.index.keys()
-        if new:
-            self.learn(list(new))
         count = np.array([len(w) for w in words])
-        index = np.fromiter(map(self.index.__getitem__, chain.from_iterable(words)), np.int64, count.sum())
+        index = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, count.sum())
+        if self.numbers.new:
+            self.learn(self.numbers.new)
+            self.numbers.new = []
         length = self.length[index]
         total = np.concatenate([[0], np.cumsum(length)])
         edges = np.concatenate([[0], np.cumsum(count)])
