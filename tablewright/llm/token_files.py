@@ -101,7 +101,7 @@ class WordMemo:
     Ids are kept for up to ``LIMIT`` words; then the memo starts anew.
     """
 
-    LIMIT = 2_000_000
+    LIMIT = 1_000_000
     APART = "\0"
 
     def __init__(self, model: str):
