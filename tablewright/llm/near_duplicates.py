@@ -13,10 +13,10 @@ is off by 0.04 (one standard deviation), of which ``MARGIN`` allows six.
 Equal sets are one class from the start, whatever their number.  Within a key, every class
 is first compared with one hub alone: the class that shares its keys with the most others, which is
 the original rather than one of its variants.  A large group thus costs as
-many comparisons as it has members.  Classes that still meet a similar one of another
-component are then joined by their rarest runs of words: sets that share 80% of their union
-also share one of the rarest fifth of either.  Variants of one text that are each too
-different from all others have their own runs there, and form no pairs.
+many comparisons as it has members.  Classes of one key that are still in different
+components are then joined by what they changed against their hub: two that are similar although one of them
+is not similar to the hub share some of their rarest changes (see ``pairs_by_changes``).  Variants of one
+text that are each too different from all others share none there, and form no pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
@@ -130,50 +130,77 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield distinct(hashes[a:b])
 
 
+def with_texts(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The pairs ``a, b``, a checkpointed table, with both texts in front."""
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, key, text)
+    return (pairs.join(texts.withColumnRenamed("_text", "text_a"), F.col("a") == F.col("_id")).drop("_id")
+            .join(texts.withColumnRenamed("_text", "text_b"), F.col("b") == F.col("_id")).drop("_id")
+            .select("text_a", "text_b", *pairs.columns))
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, n: int, percent: int, key: str, text: str) -> DataFrame:
     """Those of the pairs ``a, b`` whose full sets share ``percent`` of their union."""
-    pairs = reliable_checkpoint(pairs)
-    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, key, text)
-    both = (pairs.join(texts.withColumnRenamed("_text", "text_a"), F.col("a") == F.col("_id")).drop("_id")
-            .join(texts.withColumnRenamed("_text", "text_b"), F.col("b") == F.col("_id")).drop("_id"))
+    pairs = reliable_checkpoint(pairs.select("a", "b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for one, two in zip(shingle_sets(batch.column(2), n), shingle_sets(batch.column(3), n)):
+            for one, two in zip(shingle_sets(batch.column(0), n), shingle_sets(batch.column(1), n)):
                 union = len(distinct(np.concatenate([one, two])))
                 keep.append(100 * (len(one) + len(two) - union) >= percent * union)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
-
+    return with_texts(pairs, docs, key, text).mapInArrow(compare, f"a {kind}, b {kind}")
 
-def rare_pairs(members: DataFrame, docs: DataFrame, n: int, percent: int, key: str, text: str) -> DataFrame:
-    """Pairs ``a, b`` of ``id, component`` that may share ``percent`` of their union across components.
 
-    With the runs of words in one order for all sets, here from the rarest, two such sets have one in common
-    among the first ``100 - percent`` per cent, and one more, of each.
-    """
-    kind = members.schema["id"].dataType.simpleString()
+def changes(members: DataFrame, docs: DataFrame, n: int, key: str, text: str) -> DataFrame:
+    """One row per run of words that only one of hub ``a`` and member ``b`` has: ``hub, id, component, size,
+    hub_size, changed, run``, where a run that the member lacks is counted as its complement."""
+    kind = members.schema["a"].dataType.simpleString()
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, own in enumerate(shingle_sets(batch.column(1), n)):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.full(len(own), k))), pa.array(np.full(len(own), len(own))), pa.array(own.astype(np.int64))],
-                    names=["id", "size", "run"])
-
-    runs = texts_of(members, docs, key, text).mapInArrow(split, f"id {kind}, size long, run long")
-    often = runs.groupBy("run").agg(F.count(F.lit(1)).alias("times"))
-    first = (F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
-    rare = runs.join(often, "run").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("times", "run"))).alias("runs"))
-    rare = rare.select("id", "size", F.explode(F.slice("runs", F.lit(1), first)).alias("r")).where("r.times > 1")
-    rare = reliable_checkpoint(rare.select("id", "size", F.col("r.run").alias("run")).join(members, "id"))
-    x, y = rare.alias("x"), rare.alias("y")
-    return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.id") < F.col("y.id"))
-                   & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+            for k, (hub, own) in enumerate(zip(shingle_sets(batch.column(0), n), shingle_sets(batch.column(1), n))):
+                runs = np.concatenate([np.setdiff1d(own, hub, True), ~np.setdiff1d(hub, own, True)]).astype(np.int64)
+                same = batch.select(["a", "b", "component"]).take(pa.array(np.full(len(runs), k)))
+                numbers = [pa.array(np.full(len(runs), x)) for x in (len(own), len(hub), len(runs))]
+                yield pa.RecordBatch.from_arrays([*same.columns, *numbers, pa.array(runs)],
+                                                 names=["hub", "id", "component", "size", "hub_size", "changed", "run"])
+
+    return with_texts(members, docs, key, text).mapInArrow(
+        compare, f"hub {kind}, id {kind}, component {kind}, size long, hub_size long, changed long, run long")
+
+
+def pairs_by_changes(members: DataFrame, docs: DataFrame, n: int, percent: int, key: str, text: str) -> DataFrame:
+    """Pairs ``a, b`` of members of one hub that may share ``percent`` of their union across components.
+
+    Two sets of sizes s and t are similar enough if they differ in at most q (s + t) runs, with
+    q = (100 - percent) / (100 + percent).  They differ where their changes against the hub differ.  A member
+    that is not linked with the hub has more than q (s + hub) changes, so a partner must share some of them:
+    at least ``common`` = (changes of both - q (s + t)) / 2.  With changes in one order for all members, here from the
+    rarest, the two then have one in common before the last ``common - 1`` of each.  A variant's own new words come first
+    in that order, and they fill this part unless the two are close.
+    """
+    more, less = 100 + percent, 100 - percent
+    runs = reliable_checkpoint(changes(reliable_checkpoint(members), docs, n, key, text))
+    often = runs.groupBy("hub", "run").agg(
+        F.count(F.lit(1)).alias("times"), (F.min("component") != F.max("component")).alias("across"))
+    placed = runs.join(often, ["hub", "run"]).withColumn(
+        "before", F.row_number().over(Window.partitionBy("hub", "id").orderBy("times", "run")) - 1)
+    # The part to look at if the partner is not linked with the hub, and if it is.
+    placed = placed.where("across").withColumns({
+        "apart": more * F.col("changed") > less * (F.col("size") + F.col("hub_size")),
+        "early": 2 * more * F.col("before") < more * F.col("changed") + less * (F.col("size") - F.col("hub_size"))})
+    late = 2 * more * F.col("before") <= more * F.col("changed") + less * (F.col("size") + F.col("hub_size"))
+    placed = reliable_checkpoint(placed.where(F.col("early") | (F.col("apart") & late)))
+    x, y = placed.where("early").alias("x"), placed.where("apart").alias("y")
+    common = more * (F.col("x.changed") + F.col("y.changed")) - less * (F.col("x.size") + F.col("y.size"))
+    return (x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.run") == F.col("y.run"))
+                   & (F.col("x.component") != F.col("y.component")) & (F.col("y.early") | ~F.col("x.apart"))
+                   & (common <= 2 * more * (F.col("x.changed") - F.col("x.before")))
+                   & (common <= 2 * more * (F.col("y.changed") - F.col("y.before"))))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
@@ -206,17 +233,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "
     groups = connected_components(links)
 
     # Keys whose classes are not all in one component yet: compare across components.
-    placed = met.where("n > 2").select("band", F.col("doc_id").alias("id")).join(
-        groups.withColumnRenamed("id", "_g"), F.col("id") == F.col("_g"), "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"))
+    placed = met.where("n > 2").join(hubs, "band").join(groups, F.col("doc_id") == F.col("id"), "left").select(
+        "band", "hub", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("band").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    open_members = reliable_checkpoint(placed.join(split.select("band"), "band").join(
-        signatures, F.col("id") == F.col("doc_id")).drop("doc_id"))
-    near = open_members.alias("x").join(
-        open_members.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-        & (estimated_similarity("x", "y") >= percent / 100 - MARGIN), "left_semi").select("id", "component").distinct()
-    across = rare_pairs(reliable_checkpoint(near), docs, n, percent, key, text).join(pairs, ["a", "b"], "left_anti")
+    members = placed.join(split.select("band"), "band").where("hub != doc_id").select(
+        F.col("hub").alias("a"), F.col("doc_id").alias("b"), "component").distinct()
+    across = pairs_by_changes(members, docs, n, percent, key, text).join(pairs, ["a", "b"], "left_anti")
     more = reliable_checkpoint(similar_pairs(across, docs, n, percent, key, text))
     groups = connected_components(links.union(more)) if more.take(1) else groups
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -63,6 +64,39 @@ def test_links_that_bypass_the_smallest_id(spark):
     assert found(N.near_duplicates(docs)) == groups_by_brute_force([(r.doc_id, r.text) for r in docs.collect()], 5)
 
 
+def variants(seed: int, count: int, most: int) -> list[str]:
+    """Copies of one made-up text, each with up to ``most`` words changed, put in or taken out."""
+    rng, base, out = random.Random(seed), prose(seed, 70), []
+    for k in range(count):
+        words = list(base)
+        for j in range(rng.randrange(most + 1)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randrange(2)] = [f"new{k}x{j}"] * rng.randrange(2)
+        out.append(" ".join(words))
+    return out
+
+
+@pytest.mark.parametrize("most", [3, 7])
+def test_variants_that_are_too_far_from_the_original(spark, most):
+    """Links between variants that are not linked with the text from which all of them come."""
+    docs = documents(spark, variants(most, 250, most) + variants(20 + most, 250, most)).checkpoint()
+    assert found(N.near_duplicates(docs)) == groups_by_brute_force([(r.doc_id, r.text) for r in docs.collect()], 5)
+
+
+def test_pairs_by_changes_lose_no_link(spark):
+    """Every similar pair across components is proposed, whichever member is the hub."""
+    texts = variants(5, 120, 6)
+    docs = documents(spark, texts).checkpoint()
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(spaced, texts)]
+    similar = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    for hub in (0, 17, 60):
+        members = [(hub, k, hub if similar(hub, k) else k) for k in range(len(texts)) if k != hub]
+        component = {k: c for _, k, c in members}
+        expected = {(a, b) for a in component for b in component if a < b and component[a] != component[b] and similar(a, b)}
+        pairs = N.pairs_by_changes(spark.createDataFrame(members, "a long, b long, component long"), docs, 5, 80, "doc_id", "text")
+        assert expected <= {(r.a, r.b) for r in pairs.collect()}
+
+
 def test_empty_table(spark):
     assert N.near_duplicates(documents(spark, ["x"]).where("doc_id < 0")).collect() == []
 
