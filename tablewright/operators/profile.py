@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, columns_of_kind, missing, normal_quantile, present_value
-from tablewright.operators.ranking import null_safe_join, quantile_columns, running_total
+from tablewright.operators.ranking import (exact_quantiles_from_counts, null_safe_join, quantile_columns, running_total,
+                                            with_group_values)
 
 
 def to_long(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (),
@@ -363,15 +364,26 @@ def qq_points_long(long: DataFrame) -> DataFrame:
     return qq_points_counts(counts)
 
 
+RANKS_PER_ROW = 10_000
+
+
 def qq_points_counts(counts: DataFrame) -> DataFrame:
-    """``qq_points_long`` from a value-count table keyed by ``column_name``."""
+    """``qq_points_long`` from a value-count table keyed by ``column_name``.
+
+    The ranks of a value with many copies are made in runs of ``RANKS_PER_ROW``, dealt over all tasks.
+    """
     counts = counts.where(F.col("value").isNotNull()).select(
         "column_name", F.col("value").alias("v"), F.col("c").alias("_c"))
     rt = running_total(counts, ["v"], "_c", ["column_name"], "_cum")
     sizes = rt.groupBy("column_name").agg(F.max("_cum").alias("_n"))
-    ranks = rt.join(sizes, "column_name").select(
-        "column_name", "_n", F.col("v").alias("ordered"),
-        F.explode(F.sequence(F.col("_cum") - F.col("_c") + 1, F.col("_cum"))).alias("i"))
+    runs = with_group_values(rt, sizes, ["column_name"]).select(
+        "column_name", "_n", F.col("v").alias("ordered"), "_cum",
+        F.explode(F.sequence(F.col("_cum") - F.col("_c") + 1, F.col("_cum"), F.lit(RANKS_PER_ROW).cast("long"))).alias("_first"))
+    # A stated number of partitions, as the few bytes of these rows would else end up in one.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranks = runs.repartition(tasks, "column_name", "_first").select(
+        "column_name", "_n", "ordered",
+        F.explode(F.sequence("_first", F.least(F.col("_first") + RANKS_PER_ROW - 1, F.col("_cum")))).alias("i"))
     n = F.col("_n").cast("double")
     mn = F.pow(F.lit(0.5), F.lit(1.0) / n)
     pos = (F.when(F.col("i") == F.col("_n"), mn)
@@ -382,7 +394,7 @@ def qq_points_counts(counts: DataFrame) -> DataFrame:
         F.regr_slope("ordered", "theoretical").alias("slope"),
         F.regr_intercept("ordered", "theoretical").alias("intercept"),
         F.corr("ordered", "theoretical").alias("r"))
-    return pts.join(line, "column_name").select(
+    return with_group_values(pts, line, ["column_name"]).select(
         "column_name", F.col("i").cast("long").alias("i"), "theoretical", "ordered", "slope", "intercept", "r")
 
 
@@ -407,45 +419,43 @@ def log_if_positive(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) ->
     return df.select(*[col(k) for k in keep], *[F.log(col(c)).alias(f"log_{c}") for c in good])
 
 
+BROADCAST_X = 20_000
+
+
 def lowess(df: DataFrame, x: str, y: str, frac: float = 2.0 / 3.0, iters: int = 3,
-           grid: int = 50, max_distinct: int = 20000) -> DataFrame:
+           grid: int = 50) -> DataFrame:
     """Robust locally weighted linear regression (LOWESS) evaluated on a grid.
 
     The window of each evaluation point holds the ``ceil(frac * n)`` nearest rows,
     with tricube weights; after the first pass, bisquare weights of the residuals
     at the data points multiply them, ``iters`` times.
 
-    Rows are first combined per distinct x (count, sums of y and of robustness
-    weights), so the fits cost O(rows) for the combining plus O(D^2) for D distinct
-    x values.  Robustness weights depend on each row's own residual, so every
-    iteration goes back over the rows to recombine the weighted sums.  The distinct
-    table is broadcast, so its size is checked against ``max_distinct`` first.
+    Rows are counted per distinct (x, y) once, and all passes work on those counts: equal
+    rows have equal residuals and weights.  The fits cost O(D^2) for D distinct x
+    values.  The distinct x are broadcast up to ``BROADCAST_X`` of them.
     """
     spark = df.sparkSession
     xs, ys = present_value(df, x).cast("double"), present_value(df, y).cast("double")
     data = df.select(xs.alias("x"), ys.alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    data = data.persist()
-    n = data.count()
-    if n == 0:
+    data = data.groupBy("x", "y").agg(F.count(F.lit(1)).alias("c")).persist()
+    n = data.agg(F.sum("c")).first()[0]
+    if not n:
         data.unpersist()
         return spark.createDataFrame([], "grid int, x double, y_smooth double")
     k = int(math.ceil(frac * n))
     bounds = data.agg(F.min("x"), F.max("x")).first()
     lo, hi = float(bounds[0]), float(bounds[1])
     grid_x = [lo + (hi - lo) * g / (grid - 1) for g in range(grid)] if grid > 1 else [lo]
-    distinct = data.groupBy("x").agg(F.count(F.lit(1)).alias("c")).persist()
-    n_distinct = distinct.count()
-    if n_distinct > max_distinct:
-        raise ValueError(f"lowess: {n_distinct} distinct x values exceed max_distinct={max_distinct}; "
-                         "the exact fit pairs every evaluation point with every distinct x")
+    distinct = data.groupBy("x").agg(F.sum("c").alias("c")).persist()
+    few = distinct.count() <= BROADCAST_X
     points = distinct.select(F.col("x").alias("e"))
     grid_df = spark.createDataFrame([(g, v) for g, v in enumerate(grid_x)], "grid int, e double")
     pts_all = points.select(F.lit(None).cast("int").alias("grid"), "e").unionByName(grid_df)
 
     # Bandwidth per evaluation point: the k-th smallest |x - e| over rows.
     # Every evaluation point meets every distinct x: D * (D + grid) pairs, which is
-    # the cost of exact LOWESS on D distinct values.  The distinct table is broadcast.
-    pairs = pts_all.crossJoin(F.broadcast(distinct))
+    # the cost of exact LOWESS on D distinct values.
+    pairs = pts_all.crossJoin(F.broadcast(distinct) if few else distinct)
     pairs = pairs.withColumn("d", F.abs(F.col("x") - F.col("e")))
     from pyspark.sql import Window
     w = Window.partitionBy("grid", "e").orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -471,20 +481,22 @@ def lowess(df: DataFrame, x: str, y: str, frac: float = 2.0 / 3.0, iters: int =
         slope = F.when(var > 1e-12 * (F.abs(mx) + 1) ** 2, cov / var).otherwise(0.0)
         return a.select("grid", "e", F.when(F.col("s0") > 0, my + slope * (F.col("e") - mx)).alias("fit"))
 
-    rows = data.select("x", "y", F.lit(1.0).alias("rw"))
+    rows = data.select("x", "y", F.col("c").cast("double").alias("rw"))
     for it in range(iters + 1):
         sums = rows.groupBy("x").agg(F.sum("rw").alias("sw"), F.sum(F.col("rw") * F.col("y")).alias("swy"))
         fitted = fit(sums).persist()
         if it == iters:
             break
         at_points = fitted.where(F.col("grid").isNull()).select(F.col("e").alias("x"), "fit")
-        resid = data.join(at_points, "x").select("x", "y", (F.col("y") - F.col("fit")).alias("r"))
-        med = resid.agg(F.median(F.abs(F.col("r")))).first()[0] or 0.0
+        resid = data.join(at_points, "x").select("x", "y", "c", (F.col("y") - F.col("fit")).alias("r"))
+        sizes = resid.where(F.col("r").isNotNull()).groupBy(F.abs("r").alias("size")).agg(F.sum("c").alias("c"))
+        middle = exact_quantiles_from_counts(sizes, "size", "c", [0.5]).first()
+        med = middle["quantile"] if middle else 0.0
         if med == 0:
             rw = F.when(F.col("r") == 0, 1.0).otherwise(0.0)
         else:
             z = F.col("r") / F.lit(6.0 * med)
             rw = F.when(F.abs(z) < 1, F.pow(1 - z * z, 2)).otherwise(0.0)
-        rows = resid.select("x", "y", rw.alias("rw"))
+        rows = resid.select("x", "y", (F.col("c") * rw).alias("rw"))
     out = fitted.where(F.col("grid").isNotNull()).select("grid", F.col("e").alias("x"), F.col("fit").alias("y_smooth"))
     return out

@@ -47,27 +47,27 @@ def _as_columns(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-SMALL_TABLE_ROWS = 1_000_000
+BROADCAST_GROUPS = 100_000
+
+
+def with_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``rows`` with the columns of ``groups``, which has one row per ``by`` group.
+
+    A few groups hold most rows, so the groups are copied to every executor unless they are too many.
+    """
+    few = groups.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
+    return null_safe_join(rows, F.broadcast(groups) if few else groups, by)
 
 
 def running_total(df: DataFrame, order: Sequence[str | Column], weight: str | None = None,
-                  by: Sequence[str] = (), name: str = "cum", small: int = SMALL_TABLE_ROWS) -> DataFrame:
+                  by: Sequence[str] = (), name: str = "cum") -> DataFrame:
     """Add ``name``: the running sum of ``weight`` (1 per row if None) in ``order``.
 
     With ``by``, the sum restarts in every group.  The value on a row includes the
     row itself, so with ``weight=None`` it is the 1-based row number.  Rows tied on
     every ordering column are numbered in an arbitrary but fixed order.
-
-    A weighted input is an aggregate (counts per distinct value).  When it has at
-    most ``small`` rows, a window per ``by`` group does the work: no task then holds
-    more than ``small`` rows.  Larger inputs, and every unweighted (row-level)
-    input, take the range-partitioned path.
     """
     by = list(by)
-    if weight is not None and small and df.count() <= small:
-        w_small = Window.partitionBy(*[F.col(b) for b in by]).orderBy(*_as_columns(order)).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(name, F.sum(F.col(weight).cast("long")).over(w_small))
     keys = [F.col(b) for b in by] + _as_columns(order)
     w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     staged = (df.withColumn("_w", w)
@@ -92,7 +92,7 @@ def running_total(df: DataFrame, order: Sequence[str | Column], weight: str | No
         "_global", F.col("_off") + F.col("_local"))
     if by:
         starts = ranked.groupBy(*by).agg(F.min(F.col("_global") - F.col("_w")).alias("_start"))
-        ranked = null_safe_join(ranked, starts, by).withColumn(
+        ranked = with_group_values(ranked, starts, by).withColumn(
             "_global", F.col("_global") - F.col("_start")).drop("_start")
     return ranked.withColumnRenamed("_global", name).drop("_w", "_mid", "_pid", "_local", "_off")
 
@@ -138,7 +138,7 @@ def exact_quantiles_from_counts(counts: DataFrame, value: str, weight: str, prob
     rt = running_total(counts, [value], "_c", by, "_cum")
     if by:
         sizes = rt.groupBy(*by).agg(F.max("_cum").alias("_n"))
-        rt = null_safe_join(rt, sizes, by)
+        rt = with_group_values(rt, sizes, by)
     else:
         # A single count: taken to the Spark driver as a literal.
         total = rt.agg(F.max("_cum")).first()[0]

@@ -72,21 +72,16 @@ def test_quantiles_and_ranks_match_numpy(spark, parts):
     pdf = pd.DataFrame({"g": grp.astype(str), "v": vals, "id": np.arange(3000)})
     df = spark.createDataFrame(pdf).repartition(parts)
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    for small in (10 ** 9, 0):
-        q = exact_quantiles(df, "v", probs, ["g"]) if small else None
-        if q is None:
-            counts = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_c"))
-            rt = running_total(counts, ["v"], "_c", ["g"], "cum", small=0).toPandas()
-            for g, part in rt.groupby("g"):
-                part = part.sort_values("v")
-                assert list(part["cum"]) == list(part["_c"].cumsum())
-            continue
-        got = q.toPandas()
-        for g, part in pdf.groupby("g"):
-            for p in probs:
-                want = np.quantile(part["v"], p)
-                have = got[(got.g == g) & (got.prob == p)]["quantile"].iloc[0]
-                assert abs(have - want) < 1e-9
+    counts = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_c"))
+    for _, part in running_total(counts, ["v"], "_c", ["g"], "cum").toPandas().groupby("g"):
+        part = part.sort_values("v")
+        assert list(part["cum"]) == list(part["_c"].cumsum())
+    got = exact_quantiles(df, "v", probs, ["g"]).toPandas()
+    for g, part in pdf.groupby("g"):
+        for p in probs:
+            want = np.quantile(part["v"], p)
+            have = got[(got.g == g) & (got.prob == p)]["quantile"].iloc[0]
+            assert abs(have - want) < 1e-9
     ranked = global_rank(df, ["v", "id"], by=["g"]).toPandas()
     for g, part in ranked.groupby("g"):
         assert sorted(part["rank"]) == list(range(1, len(part) + 1))
@@ -295,6 +290,23 @@ def test_lowess_matches_brute_force(spark):
     assert np.allclose(got["y_smooth"].to_numpy(), want, rtol=1e-6, atol=1e-6)
 
 
+def test_lowess_beyond_the_broadcast_limit(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    x, y = np.round(rng.uniform(0, 30, 200)), np.round(rng.normal(size=200) * 4)
+    monkeypatch.setattr(P, "BROADCAST_X", 5)
+    got = P.lowess(spark.createDataFrame(pd.DataFrame({"x": x, "y": y})), "x", "y", 0.5, 2, 6).orderBy("grid").toPandas()
+    assert np.allclose(got["y_smooth"].to_numpy(), _lowess_brute(x, y, 0.5, 2, 6), rtol=1e-6, atol=1e-6)
+
+
+def test_qq_ranks_with_one_value_in_most_rows(spark):
+    """25,000 of 27,000 rows hold one value, so its ranks come in several runs."""
+    values = spark.range(27_000).select(F.when(F.col("id") < 25_000, 7.0).otherwise(F.col("id") % 15).cast("double").alias("v"))
+    got = P.qq_points(values, "v").orderBy("i").toPandas()
+    assert list(got["i"]) == list(range(1, 27_001))
+    assert list(got["ordered"]) == sorted([7.0] * 25_000 + [float(k % 15) for k in range(25_000, 27_000)])
+    assert got["theoretical"].is_monotonic_increasing
+
+
 def test_noise_trials_statistics(spark):
     df = spark.range(4000).withColumn("a", F.lit(0.0))
     noisy = M.noise_trials(df, ["a"], 1.2, 2, F.col("id"), 7).toPandas()

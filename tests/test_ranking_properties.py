@@ -1,5 +1,5 @@
 """Property tests: distributed ranks and quantiles equal NumPy on random inputs,
-whatever the partitioning, on both the small-table and the range-partitioned path."""
+whatever the partitioning."""
 
 from __future__ import annotations
 
@@ -14,22 +14,18 @@ rows = st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(-5
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(data=rows, parts=st.integers(1, 6), small=st.sampled_from([0, 10 ** 6]))
-def test_quantiles_equal_numpy(spark, data, parts, small):
+@given(data=rows, parts=st.integers(1, 6))
+def test_quantiles_equal_numpy(spark, data, parts):
     df = spark.createDataFrame(data, "g int, v int").repartition(parts)
     counts = df.where(F.col("v").isNotNull()).groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
     probs = [0.0, 0.3, 0.5, 0.99, 1.0]
-    if small:
-        got = exact_quantiles_from_counts(counts, "v", "c", probs, ["g"]).collect()
-    else:
-        rt = running_total(counts, ["v"], "c", ["g"], "cum", small=0).collect()
-        by_group: dict[int, list] = {}
-        for r in rt:
-            by_group.setdefault(r.g, []).append((r.v, r.c, r.cum))
-        for g, items in by_group.items():
-            items.sort()
-            assert [cum for _, _, cum in items] == list(np.cumsum([c for _, c, _ in items]))
-        return
+    by_group: dict[int, list] = {}
+    for r in running_total(counts, ["v"], "c", ["g"], "cum").collect():
+        by_group.setdefault(r.g, []).append((r.v, r.c, r.cum))
+    for items in by_group.values():
+        items.sort()
+        assert [cum for _, _, cum in items] == list(np.cumsum([c for _, c, _ in items]))
+    got = exact_quantiles_from_counts(counts, "v", "c", probs, ["g"]).collect()
     want = {}
     for g in {g for g, v in data if v is not None}:
         vals = np.array([v for gg, v in data if gg == g and v is not None], dtype=float)
