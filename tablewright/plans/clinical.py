@@ -7,6 +7,8 @@ continuous measurements.  Missing means NULL, or NaN in float columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder
@@ -674,11 +676,19 @@ def list_age_sex_rates(spark: SparkSession, tables_dir: str) -> dict[int, list[t
     return out
 
 
-def impute_and_classify(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+TUNING_FOLDS, TUNING_C = 5, [0.01, 0.1, 1.0, 10.0, 100.0]
+
+
+def impute_and_classify(spark: SparkSession, tables_dir: str, seed: int = SEED,
+                        trees: Sequence[int] = (50, 100), depths: Sequence[int] = (5, 10)) -> DataFrame:
     """Repair, impute smoking from the chart page (by age) and the list page (by age and
     sex), combine the two draws, split with exact class quotas, tune logistic regression
-    and a random forest by 3-fold cross-validated accuracy, and report the best family's
-    test classification report."""
+    and a random forest by 5-fold cross-validated accuracy, and report the best family's
+    test classification report.
+
+    Every fold has an even share of both classes.  Forests of every size in ``trees`` and every
+    depth in ``depths`` (30 at most) are tried.
+    """
     from pyspark.ml.classification import RandomForestClassifier
 
     data = impute_and_repair(spark, tables_dir, seed).withColumnRenamed("smoke", "smoke_chart")
@@ -693,17 +703,17 @@ def impute_and_classify(spark: SparkSession, tables_dir: str, seed: int = SEED)
     split = stratified_split(data, "target", 0.1, F.col("record_no"), seed, "stratified").persist()
     feats = [c for c in MODEL_COLUMNS if c != "target"]
     prepared = M.cast_features(split, feats).withColumn("label", F.col("target").cast("double"))
-    train = prepared.where(F.col("split") == "train").persist()
+    train = fold_column(prepared.where(F.col("split") == "train"), "target", TUNING_FOLDS, F.col("record_no"), seed).persist()
     test = prepared.where(F.col("split") == "test")
     n = train.count()
     ev = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
     lr = LogisticRegression()
-    lr_grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (n * c) for c in (0.1, 1.0, 10.0)]).build()
+    lr_grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (n * c) for c in TUNING_C]).build()
     rf = RandomForestClassifier(seed=seed)
-    rf_grid = ParamGridBuilder().addGrid(rf.numTrees, [50, 100]).addGrid(rf.maxDepth, [5, 10]).build()
+    rf_grid = ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.maxDepth, list(depths)).build()
     results = []
     for name, est, grid in (("logistic", lr, lr_grid), ("forest", rf, rf_grid)):
-        model, means, _ = M.tune(M.tunable(feats, est, "label"), grid, train, ev, folds=3, seed=seed)
+        model, means, _ = M.tune(M.tunable(feats, est, "label"), grid, train, ev, "fold", TUNING_FOLDS, seed)
         results.append((name, max(means), model))
     best = M.select_best([(name, score) for name, score, _ in results])
     model = next(m for name, _, m in results if name == best)
