@@ -1,4 +1,4 @@
-"""Removed line chunks against a plain pass over the chunks in order."""
+"""Removed runs of lines against a plain pass over all windows of lines in order."""
 
 from __future__ import annotations
 
@@ -8,22 +8,22 @@ from tablewright.llm import line_chunks as L
 from tablewright.session import read_table
 
 
-def by_one_pass(spark, docs) -> dict[int, tuple]:
-    """Cuts with the operator's own chunks, but finds repeats by looking at one chunk after another."""
+def by_one_pass(spark, docs, least: int = 2) -> dict[int, tuple]:
+    """Finds repeated runs without chunks, by looking at one window of lines after another."""
     texts = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
-    gone, seen = {key: set() for key in texts}, set()
-    chunks = sorted(L.line_chunks(docs, L.LINES_PER_CHUNK, "doc_id", "text").collect())
+    chunks = L.line_chunks(docs, L.LINES_PER_CHUNK, "doc_id", "text").collect()
     for r in chunks:
         assert texts[r.doc_id].split("\n")[r.first - 1:r.last] == r.body.split("\n")
-        if r.last > r.first and r.body in seen:
-            gone[r.doc_id] |= set(range(r.first - 1, r.last))
-        seen.add(r.body if r.last > r.first else None)
-    out = {}
-    for key, text in texts.items():
-        lines = text.split("\n") if text is not None else []
-        left = [x for k, x in enumerate(lines) if k not in gone[key]]
+    out, seen = {}, {}
+    for key, text in sorted(texts.items()):
+        lines, gone = text.split("\n") if text is not None else [], set()
+        for k in range(len(lines) - least + 1):
+            where, at = seen.setdefault(tuple(lines[k:k + least]), (key, k))
+            if where != key or k >= at + least:
+                gone |= set(range(k, k + least))
+        left = [x for k, x in enumerate(lines) if k not in gone]
         assert text is None or sum(r.last - r.first + 1 for r in chunks if r.doc_id == key) == len(lines)
-        out[key] = (len(lines), len(gone[key]), None if text is None else "\n".join(left))
+        out[key] = (len(lines), len(gone), None if text is None else "\n".join(left))
     return out
 
 
@@ -40,6 +40,18 @@ def test_odd_texts(spark):
     assert got[len(texts) - 1][1] > 10
 
 
+def test_short_shared_passages(spark):
+    """Runs of two to eight lines between lines of their own go from every text but the first."""
+    shared = [prose(100 + n, n) for n in range(2, 9)]
+    texts = ["\n".join(x for n, run in enumerate(shared) for x in [f"own {k} {n}", *run]) for k in range(3)]
+    docs = documents(spark, texts)
+    got = found(L.remove_repeated_chunks(docs))
+    assert [got[k][1] for k in range(3)] == [0, 35, 35]
+    assert got[2][2].split("\n") == [f"own 2 {n}" for n in range(7)]
+    for least in (1, 3, 5):
+        assert found(L.remove_repeated_chunks(docs, min_lines=least)) == by_one_pass(spark, docs, least)
+
+
 def test_whole_table(spark, tables_odd):
     docs = read_table(spark, tables_odd, "documents").limit(300)
     assert found(L.remove_repeated_chunks(docs)) == by_one_pass(spark, docs)
