@@ -2,7 +2,8 @@
 sources are mixed to their shares and the result is dealt to shards.
 
 Each stage is a function of ``(spark, docs, tables_dir)``.  Its result is written as Parquet and read again as
-the next stage's documents, so a stage that fails can be run again on its own.
+the next stage's documents, so a stage that fails can be run again on its own.  The first stage gives every
+row a key, by which the others tell rows apart, and the last one drops it.
 """
 
 from __future__ import annotations
@@ -13,45 +14,48 @@ from pyspark.sql import functions as F
 from tablewright.llm.decontamination import find_contamination
 from tablewright.llm.mixing import mix_sources
 from tablewright.llm.near_duplicates import near_duplicates
-from tablewright.llm.sharding import assign_shards
-from tablewright.llm.toxicity import classify_toxicity
+from tablewright.llm.sharding import rendezvous_shard
+from tablewright.llm.toxicity import without_toxic
 from tablewright.session import fresh_dir, read_table
 
 SHARDS = 24
+#: The key of a row between the first stage and the last, as ids may be null or repeated.
+ROW = "_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that are not predicted to be toxic."""
-    found = classify_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return without(docs, found.where("predicted = 1"))
+    """The documents that are not predicted to be toxic, each row with a key of its own."""
+    return without_toxic(docs, read_table(spark, tables_dir, "labels")).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: runs of five words that overlap by 80% or more."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """One document of each group of near copies: runs of five words that overlap by 80% or more.
+
+    The one with the smallest id stays; null ids come last.
+    """
+    groups = near_duplicates(docs, key=ROW).select(F.col("doc_id").alias("_id"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW]
+    kept = docs.select("doc_id", ROW).join(groups, F.col(ROW) == F.col("_id")).groupBy("component_id").agg(first.alias("_id"))
+    return docs.join(kept, F.col(ROW) == F.col("_id"), "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that share no passage of ten words with a benchmark item."""
-    return without(docs, find_contamination(docs, read_table(spark, tables_dir, "benchmark")).where("contaminated"))
+    found = find_contamination(docs, read_table(spark, tables_dir, "benchmark"), key=ROW).where("contaminated")
+    return docs.join(found.select(F.col("doc_id").alias("_id")), F.col(ROW) == F.col("_id"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as many times as the mix of its source takes it."""
-    copies = mix_sources(docs, [1.0, 2.0, 3.0]).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
+    copies = mix_sources(docs, [1.0, 2.0, 3.0], key=ROW).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
+    return (docs.join(copies, F.col(ROW) == F.col("_id"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns))
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document with its shard; copies of a document share one."""
-    shards = assign_shards(docs.dropDuplicates(["doc_id"]), [1.0] * SHARDS).select(F.col("doc_id").alias("_id"), "shard")
-    return docs.join(shards, F.col("doc_id") == F.col("_id")).drop("_id")
-
-
-def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``gone``."""
-    return docs.join(gone.select(F.col("doc_id").alias("_id")), F.col("doc_id") == F.col("_id"), "left_anti")
+    """Every document with its shard; rows of one id share one, and those without an id are dealt by their row's key."""
+    key = F.coalesce("doc_id", F.col(ROW).cast(docs.schema["doc_id"].dataType))
+    return docs.withColumn("shard", rendezvous_shard(key, [1.0] * SHARDS).cast("int")).drop(ROW)
 
 
 STAGES = [

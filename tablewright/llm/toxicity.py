@@ -10,7 +10,7 @@ the label by which a sparse linear classifier of the texts' words is then traine
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -236,6 +236,13 @@ def fit_toxicity(docs: DataFrame, rows: DataFrame, limit: int = FIT_ROWS) -> Tox
     return ToxicityModel(*fit_sparse_logistic(features, first - np.arange(len(first)), target))
 
 
+def fitted_score(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of the bytes and offsets of some texts, for executors, that says how likely each is toxic."""
+    model = fit_toxicity(docs.select(F.col(text).alias("text")), training_rows(docs, labels, label, 5, 0, key, text))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return lambda data, offsets: shared.value.score(data, offsets)
+
+
 def classify_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, key: str = "doc_id",
                       text: str = "text", label: str = "toxic") -> DataFrame:
     """``doc_id, held_out, score, predicted``: how likely each text is toxic.
@@ -243,12 +250,26 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5
     Labels of held-out rows, a fifth of all, are not learned from.  Null and empty texts have no words and get the score that
     the model gives without any.  Without documents there are no rows; other columns are ignored.
     """
-    model = fit_toxicity(docs.select(F.col(text).alias("text")), training_rows(docs, labels, label, 5, 0, key, text))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return scored(docs, lambda data, offsets: shared.value.score(data, offsets), key, text).select(
+    return scored(docs, fitted_score(docs, labels, key, text, label), key, text).select(
         "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, key: str = "doc_id",
+                  text: str = "text", label: str = "toxic") -> DataFrame:
+    """The rows of ``docs``, with all columns, whose own text is not predicted to be toxic.
+
+    ``key`` only finds the labels, so ids may be null or repeated.
+    """
+    score, column = fitted_score(docs, labels, key, text, label), docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, end, data, offsets in text_slices(batch.column(column)):
+                yield batch.slice(at, end - at).filter(pa.array(score(data, offsets) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of all documents, learned from the labelled ones."""
     return classify_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
