@@ -14,9 +14,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, keyed_uniform, missing, present, present_value
+from tablewright.functions.columns import col, is_float, keyed_uniform, missing, present, present_value
 from tablewright.operators.profile import missing_fraction, modes, skewness_corrected, to_long
-from tablewright.operators.ranking import quantile_columns
+from tablewright.operators.ranking import global_rank, quantile_columns, with_group_values
 
 
 def _replace(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
@@ -54,6 +54,30 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column])
         *[col(c) for c in df.columns])
 
 
+def row_identity(df: DataFrame, cols: Sequence[str]) -> Column:
+    """A SHA-256 digest by which rows agree if they agree in every column.
+
+    NULL agrees with NULL only, NaN with NaN only, and a negative zero with zero.
+    """
+    values = [(col(c) + F.lit(0.0) if is_float(df, c) else col(c)).alias(f"c{i}") for i, c in enumerate(cols)]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256))
+
+
+def repeated_records(df: DataFrame, key: str) -> DataFrame:
+    """Records that repeat one with a smaller ``key`` in all other columns: ``key, first_<key>, entry``.
+
+    ``entry`` is the record's place among its equals, 2 for the second.  Records that hold nothing but NULL beside the key are
+    left out.  Only records that have an equal are numbered, and those in parallel, so it costs little if there are few and
+    does not matter if one record fills half the table.
+    """
+    others = [c for c in df.columns if c != key]
+    filled = F.coalesce(*[F.when(col(c).isNotNull(), True) for c in others])
+    records = df.where(filled).select(col(key), row_identity(df, others).alias("_same"))
+    repeated = records.groupBy("_same").agg(F.min(col(key)).alias(f"first_{key}"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    numbered = global_rank(with_group_values(records, repeated, ["_same"]), [key], ["_same"], "entry")
+    return numbered.where("entry > 1").select(key, f"first_{key}", F.col("entry").cast("int").alias("entry"))
+
+
 def mode_values(df: DataFrame, cols: Sequence[str], valid: Mapping[str, Sequence] | None = None) -> dict:
     """Driver-side ``{column: mode}`` (pandas rule: missing skipped, smallest wins ties)."""
     if not cols:

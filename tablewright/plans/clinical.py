@@ -316,6 +316,23 @@ def log_if_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.log_if_positive(df, _doubles(df), ["record_no"])
 
 
+# ------------------------------------------------------------------- double entries
+
+def double_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exams entered again under a new record number, with the number of the first entry."""
+    return C.repeated_records(exams(spark, tables_dir), "record_no")
+
+
+_EXAM_SQL_COLS = ", ".join(S.ident(c) for c in _HEART_COLUMNS if c != "record_no")
+
+DOUBLE_ENTRIES_SQL = f"""
+WITH k AS (SELECT record_no, min(record_no) OVER (PARTITION BY {_EXAM_SQL_COLS}) AS first_record_no,
+                  CAST(row_number() OVER (PARTITION BY {_EXAM_SQL_COLS} ORDER BY record_no) AS INTEGER) AS entry
+           FROM heart_exams WHERE coalesce({_EXAM_SQL_COLS}) IS NOT NULL)
+SELECT * FROM k WHERE entry > 1
+"""
+
+
 # ------------------------------------------------------------------- clean + profile
 
 def clean_exams(df: DataFrame, threshold: float = 0.95, k: float = 1.5) -> DataFrame:

@@ -8,7 +8,7 @@ in DuckDB SQL over the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from tablewright.functions.columns import (
 from tablewright.operators import profile as P
 from tablewright.operators.clean import iqr_bounds
 from tablewright.operators.sampling import copy_key, sample_fraction, sample_n
+from tablewright.operators.timeline import sum_nearby, totals_as_of
 from tablewright.plans import sql as S
 from tablewright.session import read_table, work_dir
 from tablewright.sources.files import write_csv
@@ -427,6 +428,89 @@ def sample_one_percent(spark: SparkSession, tables_dir: str, fraction: float = 0
 SAMPLE_ONE_PERCENT_SQL = None  # string rendering of floats and timestamps differs between engines
 
 
+# ------------------------------------------------------------------------- timeline
+
+def scheduled_minute(year: Column, month: Column, day: Column, hhmm: Column) -> Column:
+    """The minute, counted from 1970, of a date and a clock time written as HHMM.
+
+    2400 is midnight at the end of the day.  An impossible date or time gives NULL.
+    """
+    none = F.lit(0)
+    date = F.try_make_timestamp_ntz(year, month, day, none, none, none.cast("decimal(16,6)")).cast("date")
+    hour, minute = F.floor(hhmm / 100), hhmm % 100
+    possible = (hhmm == 2400) | (hour.between(0, 23) & minute.between(0, 59))
+    return F.when(possible, F.unix_date(date).cast("long") * 1440 + hour * 60 + minute)
+
+
+def departure_congestion(spark: SparkSession, tables_dir: str, reach: int = 15) -> DataFrame:
+    """Cancellations and mean departure delay per airport, by how many other legs are scheduled within 15 minutes.
+
+    Copies of a leg count once.  Legs are first added up per airport and minute, so only minutes are compared.
+    """
+    legs = flights(spark, tables_dir).dropDuplicates(["leg_id"])
+    delay = present_value(legs, "DepDelay")
+    minutes = legs.select("Origin", scheduled_minute(*map(F.col, ("Year", "Month", "DayofMonth", "CRSDepTime"))).alias("minute"),
+                          (F.col("Cancelled") == 1).cast("long").alias("cancelled"), delay.alias("delay")).where("minute is not null")
+    per_minute = minutes.groupBy("Origin", "minute").agg(
+        F.count(F.lit(1)).alias("legs"), F.sum("cancelled").alias("cancelled"), F.sum("delay").alias("delay"), F.count("delay").alias("delays"))
+    busy = sum_nearby(per_minute, "minute", "legs", reach, ["Origin"])
+    return busy.groupBy("Origin", (F.col("nearby") - 1).alias("traffic")).agg(
+        F.sum("legs").alias("legs"), F.sum("cancelled").alias("cancelled"),
+        F.try_divide(F.sum("delay"), F.sum("delays")).alias("mean_dep_delay"))
+
+
+DEPARTURE_CONGESTION_SQL = """
+WITH legs AS (SELECT DISTINCT ON (leg_id) *, try_cast(printf('%04d-%02d-%02d', Year, Month, DayofMonth) AS DATE) AS day
+              FROM flight_legs),
+timed AS (SELECT leg_id, Origin, Cancelled, CASE WHEN NOT isnan(DepDelay) THEN DepDelay END AS delay,
+                 epoch(day) // 60 + CRSDepTime // 100 * 60 + CRSDepTime % 100 AS minute
+          FROM legs
+          WHERE day IS NOT NULL AND (CRSDepTime = 2400 OR CRSDepTime BETWEEN 0 AND 2359 AND CRSDepTime % 100 < 60)),
+busy AS (SELECT *, count(*) OVER (PARTITION BY Origin ORDER BY minute RANGE BETWEEN 15 PRECEDING AND 15 FOLLOWING) - 1
+                   AS traffic FROM timed)
+SELECT Origin, traffic, count(*) AS legs, count(*) FILTER (WHERE Cancelled = 1) AS cancelled, avg(delay) AS mean_dep_delay
+FROM busy GROUP BY Origin, traffic
+"""
+
+
+def month_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flight month's figures as they stood on the first day of every later month, and whether they were final.
+
+    Copies of a leg count once.  Legs are first added up per flight month and month of arrival, so no leg meets the
+    calendar.
+    """
+    rows = flights(spark, tables_dir)
+    legs = rows.dropDuplicates(["leg_id"])
+    delay = present_value(legs, "ArrDelay")
+    none = F.lit(0)
+    flown = F.try_make_timestamp_ntz("Year", "Month", F.lit(1), none, none, none.cast("decimal(16,6)")).cast("date")
+    due, arrived = F.add_months(flown, 1), F.add_months(F.trunc("received_at", "month"), 1)
+    monthly = legs.where(flown.isNotNull()).groupBy("Year", "Month", F.greatest(due, arrived).alias("as_of")).agg(
+        F.count(F.lit(1)).alias("legs"), F.sum((F.col("Cancelled") == 1).cast("long")).alias("cancelled"),
+        F.sum(F.coalesce(delay, F.lit(0.0))).alias("delay"), F.count(delay).alias("delays")).persist()
+    last = rows.agg(F.max(arrived)).first()[0]
+    months = monthly.select("Year", "Month", due.alias("due")).distinct().where(F.col("due") <= F.lit(last))
+    calendar = months.select("Year", "Month", F.explode(F.sequence("due", F.lit(last), F.expr("interval 1 month"))).alias("as_of"))
+    found = totals_as_of(monthly.where(F.col("as_of") <= F.lit(last)), calendar, ["Year", "Month"], "as_of", ["legs", "cancelled", "delay", "delays"])
+    return found.select("Year", "Month", "as_of", "legs", "cancelled", F.try_divide("delay", "delays").alias("mean_arr_delay"),
+                        (F.col("legs") == F.col("total_legs")).alias("is_final"))
+
+
+MONTH_RESTATEMENTS_SQL = """
+WITH legs AS (SELECT DISTINCT ON (leg_id) *, make_date(Year, Month, 1) AS flown FROM flight_legs),
+months AS (SELECT DISTINCT Year, Month, flown FROM legs),
+last AS (SELECT date_trunc('month', max(received_at)) + INTERVAL 1 MONTH AS d FROM flight_legs),
+calendar AS (SELECT Year, Month, CAST(unnest(generate_series(flown + INTERVAL 1 MONTH, d, INTERVAL 1 MONTH)) AS DATE) AS as_of
+             FROM months, last)
+SELECT c.Year, c.Month, as_of, count(*) FILTER (WHERE received_at < as_of) AS legs,
+       count(*) FILTER (WHERE received_at < as_of AND Cancelled = 1) AS cancelled,
+       avg(ArrDelay) FILTER (WHERE received_at < as_of AND NOT isnan(ArrDelay)) AS mean_arr_delay,
+       count(*) FILTER (WHERE received_at >= as_of) = 0 AS is_final
+FROM calendar c JOIN legs l ON c.Year = l.Year AND c.Month = l.Month
+GROUP BY c.Year, c.Month, as_of
+"""
+
+
 # -------------------------------------------------------------------------- ingest
 
 def records_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

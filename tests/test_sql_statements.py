@@ -17,6 +17,7 @@ CASES = [
     (flights, "null_counts"), (flights, "missing_share"), (flights, "column_profile"),
     (flights, "value_counts"), (flights, "distinct_counts"), (flights, "delay_histogram"),
     (flights, "delay_box_stats"), (flights, "delay_distance_trend"), (flights, "delay_pair_density"),
+    (flights, "departure_congestion"), (flights, "month_restatements"), (clinical, "double_entries"),
     (flights, "delay_iqr_repaired_means"), (flights, "sample_exact_n"), (flights, "records_ingest"),
     (flight_stream, "daily_delays"), (flight_stream, "dedupe_sink"),
     (clinical, "drop_sparse_columns"), (clinical, "modes"), (clinical, "column_stats"), (clinical, "describe"),
