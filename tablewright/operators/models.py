@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tablewright.functions.columns import col, keyed_normal
-from tablewright.operators.ranking import running_total
+from tablewright.operators.ranking import COMMON_VALUES, running_total, with_codes
 
 # ------------------------------------------------------------------ feature stages
 
@@ -99,14 +99,12 @@ def frequency_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def apply_frequency_dictionary(df: DataFrame, dictionary: DataFrame, cols: Sequence[str],
                                outs: Sequence[str], cast: str = "int") -> DataFrame:
-    """Joins each column to its dictionary; NULL and unseen values get index 0."""
-    out = df
+    """Looks each column up in its dictionary; NULL and unseen values get index 0."""
     for c, o in zip(cols, outs):
-        d = dictionary.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"__v_{o}"), F.col("index").alias(f"__i_{o}"))
-        out = out.join(d, col(c).cast("string") == d[f"__v_{o}"], "left").withColumn(
-            o, F.coalesce(F.col(f"__i_{o}"), F.lit(0)).cast(cast)).drop(f"__v_{o}", f"__i_{o}")
-    return out
+        codes = dictionary.where(F.col("column_name") == c).select(
+            "value", F.col("index").alias("code"), (F.col("index") < COMMON_VALUES).alias("common"))
+        df = with_codes(df, col(c).cast("string"), codes, o).withColumn(o, F.coalesce(F.col(o), F.lit(0)).cast(cast))
+    return df
 
 
 class FrequencyEncoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import q
 from tablewright.session import reliable_checkpoint
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
@@ -59,6 +60,29 @@ def with_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str]) ->
     return null_safe_join(rows, F.broadcast(groups) if few else groups, by)
 
 
+#: At most this many values of a column count as common.
+COMMON_VALUES = 1_000
+_SALTS = 10_000
+
+
+def with_codes(df: DataFrame, value: Column, codes: DataFrame, name: str) -> DataFrame:
+    """``df`` with ``name``: the ``code`` of ``value`` in ``codes``, NULL where it has none.
+
+    ``codes`` has ``value, code, common``, with each value once and few that are common.  Common ones are copied to every
+    executor.  Rows that these settle, and NULLs, are then spread over all tasks, so neither meets in one task however
+    large the rest of ``codes`` is.
+    """
+    common = codes.where("common").select(F.col("value").alias("_value"), F.col("code").alias("_near"))
+    rest = codes.where("not common").select(F.struct(F.lit(0).cast("long"), "value").alias("_rare"), F.col("code").alias("_far"))
+    near = df.withColumn("_sought", value).join(F.broadcast(common), F.col("_sought") == F.col("_value"), "left")
+    # Depends on the row and its task alone, so a task that runs again deals its rows out alike.
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *_as_columns([q(c) for c in df.columns])), F.lit(_SALTS)) + 1
+    settled = F.col("_sought").isNull() | F.col("_near").isNotNull()
+    near = near.withColumn("_sought", F.struct(F.when(settled, spread).otherwise(0), F.coalesce("_sought", F.lit(""))))
+    found = near.join(rest, F.col("_sought") == F.col("_rare"), "left")
+    return found.withColumn(name, F.coalesce("_near", "_far")).drop("_sought", "_value", "_near", "_rare", "_far")
+
+
 def running_total(df: DataFrame, order: Sequence[str | Column], weight: str | None = None,
                   by: Sequence[str] = (), name: str = "cum") -> DataFrame:
     """Add ``name``: the running sum of ``weight`` (1 per row if None) in ``order``.

@@ -2,14 +2,15 @@
 
 Random choices use ``keyed_uniform``: a draw that depends only on the seed, a
 purpose string and the row key, so samples and splits are the same under any
-partitioning and after task retries.  Exact-size choices rank rows by
-``(draw, key)`` with the distributed ``global_rank`` instead of a one-task window.
+partitioning and after task retries.  Exact-size choices take the smallest draws: counts
+per range of draws narrow down where to cut, and then every row is judged in place.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,15 +41,41 @@ def copy_key(df: DataFrame, key: str) -> Column:
     return F.when(number == 1, col(key).cast("string")).otherwise(F.concat_ws("#", col(key), number))
 
 
-def sample_fraction(df: DataFrame, fraction: float, key: Column, seed: int = 42,
+#: Keys with more copies than this are numbered before they are drawn.
+COPIES_DRAWN = 16
+
+
+def drawn_below(df: DataFrame, fraction: float, key: Column | str, seed: int, purpose: str) -> DataFrame:
+    """Rows whose keyed draw is below ``fraction``, with the draw as ``_u`` and the key as ``_k``.
+
+    ``key`` is an expression that differs on every row, or the name of a column whose repeated values are drawn on their own, as by
+    ``copy_key``.  In that case a first filter keeps the keys of which any copy can be drawn, so only those rows are shuffled and
+    numbered; it needs the largest number of copies, for which keys alone are counted.
+    """
+    if not isinstance(key, Column):
+        copies = df.groupBy(col(key)).count().agg(F.max("count")).first()[0] or 1
+        if copies <= COPIES_DRAWN:
+            name = col(key).cast("string")
+            keys = [name] + [F.concat_ws("#", name, F.lit(i)) for i in range(2, copies + 1)]
+            df = df.where(F.least(*[keyed_uniform(seed, purpose, k) for k in keys], F.lit(1.0)) < F.lit(fraction))
+        if copies > 1:
+            number = F.xxhash64(*[col(c) for c in df.columns])
+            df = global_rank(df.withColumn("_order", number), ["_order"], [key], "_copy").drop("_order") if copies > COPIES_DRAWN else df.withColumn(
+                "_copy", F.row_number().over(Window.partitionBy(col(key)).orderBy(number)))
+            key = F.when(F.col("_copy") == 1, col(key).cast("string")).otherwise(F.concat_ws("#", col(key), "_copy"))
+        else:
+            key = col(key).cast("string")
+    return df.withColumns({"_k": key, "_u": keyed_uniform(seed, purpose, key)}).where(F.col("_u") < F.lit(fraction)).drop("_copy")
+
+
+def sample_fraction(df: DataFrame, fraction: float, key: Column | str, seed: int = 42,
                     purpose: str = "sample") -> DataFrame:
-    """Bernoulli sample: each row kept when its keyed draw is below ``fraction``."""
-    return df.where(keyed_uniform(seed, purpose, key) < F.lit(fraction))
+    """Bernoulli sample: each row kept when its keyed draw is below ``fraction``; ``key`` as in ``drawn_below``."""
+    return drawn_below(df, fraction, key, seed, purpose).drop("_u", "_k")
 
 
-def sample_n(df: DataFrame, n: int, key: Column, seed: int = 1, purpose: str = "sample_n",
-             order_key: Sequence[Column] = ()) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows without replacement: the n smallest ``(draw, key)``.
+def sample_n(df: DataFrame, n: int, key: Column | str, seed: int = 1, purpose: str = "sample_n") -> DataFrame:
+    """Exactly ``min(n, rows)`` rows without replacement: the n smallest ``(draw, key)``; ``key`` as in ``drawn_below``.
 
     A threshold on the draw first keeps a little more than n rows in parallel;
     only those are ordered.  If too few pass (unlikely), the threshold is raised.
@@ -56,16 +83,12 @@ def sample_n(df: DataFrame, n: int, key: Column, seed: int = 1, purpose: str = "
     total = df.count()
     if total <= n:
         return df
-    u = keyed_uniform(seed, purpose, key)
-    tagged = df.withColumn("_u", u)
-    frac = min(1.0, (n + 6.0 * math.sqrt(n) + 16.0) / total)
+    share = (n + 6.0 * math.sqrt(n) + 16.0) / total
     while True:
-        cand = tagged.where(F.col("_u") < F.lit(frac)) if frac < 1.0 else tagged
-        if frac >= 1.0 or cand.count() >= n:
-            break
-        frac = min(1.0, frac * 2.0)
-    order = [F.col("_u")] + ([key] if not order_key else list(order_key))
-    return cand.orderBy(*order).limit(n).drop("_u")
+        drawn = drawn_below(df, min(2.0, share), key, seed, purpose)
+        if share > 1.0 or drawn.count() >= n:
+            return drawn.orderBy("_u", "_k").limit(n).drop("_u", "_k")
+        share *= 2.0
 
 
 def random_split(df: DataFrame, test_fraction: float, key: Column, seed: int = 42,
@@ -75,15 +98,53 @@ def random_split(df: DataFrame, test_fraction: float, key: Column, seed: int = 4
     return df.withColumn(name, F.when(u < F.lit(test_fraction), "test").otherwise("train"))
 
 
+#: A keyed draw is a whole number of this many bits, divided by their range.
+DRAW_BITS = 32
+
+
+def smallest_draws(df: DataFrame, quotas: Mapping, group: Column, key: Column, seed: int, purpose: str) -> Column:
+    """A condition that holds for ``quotas[g]`` rows of each group ``g``: those with the smallest ``(draw, key)``.
+
+    Groups must be few.  Draws are counted by their upper bits, and where the quota ends by their lower
+    bits too, which tells the last draw to take.  Only rows that share this very draw are ever ordered.
+    """
+    draw = (keyed_uniform(seed, purpose, key) * F.lit(2.0 ** DRAW_BITS)).cast("long")
+    draws = df.select(group.alias("g"), draw.alias("d"), key.alias("k"))
+    left = {g: q for g, q in quotas.items() if q > 0}
+
+    def narrow(rows: DataFrame, part: Column) -> dict:
+        """The part of the draws in which each group's quota ends, and whether it takes in the whole part."""
+        counts, ends = rows.groupBy("g", part.alias("part")).count().collect(), {}
+        for g, part_, n in sorted(counts, key=lambda r: r["part"]):
+            if g in left and g not in ends:
+                if left[g] > n:
+                    left[g] -= n
+                else:
+                    ends[g] = (part_, left[g] == n)
+        return ends
+
+    def any_of(ends: Mapping, part: Column) -> Column:
+        same = [F.col("g").eqNullSafe(F.lit(g)) & (part == F.lit(end)) for g, (end, _) in ends.items()]
+        return reduce(Column.__or__, same, F.lit(False))
+
+    upper = F.shiftright("d", DRAW_BITS // 2)
+    last = narrow(draws.where(any_of(ends, upper)), F.col("d")) if (ends := narrow(draws, upper)) else {}
+    taken = F.lit(False)
+    for g, (end, whole) in last.items():
+        within = draw <= F.lit(end)
+        if not whole:
+            tied = draws.where(any_of({g: (end, False)}, F.col("d"))).orderBy("k").limit(left[g]).agg(F.max("k")).first()[0]
+            within = (draw < F.lit(end)) | ((draw == F.lit(end)) & (key <= F.lit(tied)))
+        taken = taken | (group.eqNullSafe(F.lit(g)) & within)
+    return taken
+
+
 def exact_split(df: DataFrame, test_fraction: float, key: Column, seed: int = 42,
                 purpose: str = "split", name: str = "split") -> DataFrame:
     """Exactly ``ceil(n * test_fraction)`` rows go to 'test': the smallest ``(draw, key)``."""
-    n = df.count()
-    n_test = math.ceil(n * test_fraction - 1e-9)
-    tagged = df.withColumn("_u", keyed_uniform(seed, purpose, key)).withColumn("_k", key)
-    ranked = global_rank(tagged, ["_u", "_k"], name="_r")
-    return ranked.withColumn(name, F.when(F.col("_r") <= n_test, "test").otherwise("train")).drop(
-        "_u", "_k", "_r")
+    quota = math.ceil(df.count() * test_fraction - 1e-9)
+    chosen = smallest_draws(df, {0: quota}, F.lit(0), key, seed, purpose)
+    return df.withColumn(name, F.when(chosen, "test").otherwise("train"))
 
 
 def largest_remainder(sizes: dict, total: int) -> dict:
@@ -109,13 +170,8 @@ def stratified_split(df: DataFrame, label: str, test_fraction: float, key: Colum
     sizes = {r[0]: r[1] for r in df.groupBy(label).count().collect()}  # one row per class
     n = sum(sizes.values())
     n_test = math.ceil(n * test_fraction - 1e-9)
-    quotas = largest_remainder(sizes, n_test)
-    tagged = df.withColumn("_u", keyed_uniform(seed, purpose, key)).withColumn("_k", key)
-    ranked = global_rank(tagged, ["_u", "_k"], by=[label], name="_r")
-    quota_map = F.create_map(*[x for k, v in quotas.items() for x in (F.lit(k), F.lit(v))])
-    return ranked.withColumn(
-        name, F.when(F.col("_r") <= F.element_at(quota_map, F.col(label)), "test").otherwise("train")
-    ).drop("_u", "_k", "_r")
+    chosen = smallest_draws(df, largest_remainder(sizes, n_test), col(label), key, seed, purpose)
+    return df.withColumn(name, F.when(chosen, "test").otherwise("train"))
 
 
 def fold_column(df: DataFrame, label: str | None, folds: int, key: Column, seed: int = 42,

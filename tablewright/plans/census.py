@@ -11,7 +11,7 @@ from tablewright.functions.columns import col, columns_of_kind
 from tablewright.operators import profile as P
 from tablewright.operators.clean import drop_incomplete
 from tablewright.operators.models import pairwise_products
-from tablewright.operators.ranking import running_total
+from tablewright.operators.ranking import COMMON_VALUES, running_total, with_codes
 from tablewright.session import read_table, work_dir
 from tablewright.sources.files import write_csv
 
@@ -69,18 +69,18 @@ def label_encode_frame(df: DataFrame, cols: list[str]) -> DataFrame:
     present values of ``c`` (code-point order); NULL stays NULL.
 
     The dictionaries (distinct values per column) are ranked with a running count
-    and joined back, one per column; Spark broadcasts a dictionary only when its
-    measured size is under the broadcast threshold.
+    and looked up one per column; neither NULLs nor frequent values gather in one task.
     """
     long = P.to_long(df, cols, cast="string").where(F.col("value").isNotNull())
-    values = long.select("column_name", "value").distinct().withColumn("_one", F.lit(1))
+    values = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
     # Every column's join reads the ranked dictionaries, so they are computed once.
     ranked = running_total(values, ["value"], "_one", ["column_name"], "_pos").persist()
+    totals = {r[0]: r[1] for r in ranked.groupBy("column_name").agg(F.sum("_n")).collect()}  # one row per column
     out = df
     for c in cols:
-        d = ranked.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"__v_{c}"), (F.col("_pos") - 1).cast("int").alias(f"{c}_encoded"))
-        out = out.join(d, out[c] == d[f"__v_{c}"], "left").drop(f"__v_{c}")
+        codes = ranked.where(F.col("column_name") == c).select(
+            "value", (F.col("_pos") - 1).cast("int").alias("code"), (F.col("_n") * COMMON_VALUES > totals.get(c, 0)).alias("common"))
+        out = with_codes(out, col(c), codes, f"{c}_encoded")
     return out
 
 

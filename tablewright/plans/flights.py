@@ -17,7 +17,7 @@ from tablewright.functions.columns import (
 )
 from tablewright.operators import profile as P
 from tablewright.operators.clean import iqr_bounds
-from tablewright.operators.sampling import copy_key, sample_fraction, sample_n
+from tablewright.operators.sampling import sample_fraction, sample_n
 from tablewright.operators.timeline import sum_nearby, totals_as_of
 from tablewright.plans import sql as S
 from tablewright.session import read_table, work_dir
@@ -393,9 +393,7 @@ def delay_lowess(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_exact_n(spark: SparkSession, tables_dir: str, n: int = 10000, seed: int = 1) -> DataFrame:
     """Exactly min(n, rows) records drawn without replacement, reproducibly."""
-    df = flights(spark, tables_dir)
-    keyed = df.withColumn("_key", copy_key(df, "leg_id"))
-    return sample_n(keyed, n, F.col("_key"), seed, "sample_n").drop("_key")
+    return sample_n(flights(spark, tables_dir), n, "leg_id", seed, "sample_n")
 
 
 SAMPLE_EXACT_N_SQL = """
@@ -410,8 +408,7 @@ LIMIT 10000
 def sample_text_records(records: DataFrame, out_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of records held as text (every column a string),
     keyed by ``leg_id`` and the number of its copy, written as CSV with header (overwriting) and read back as text."""
-    keyed = records.withColumn("_key", copy_key(records, "leg_id"))
-    sample = sample_fraction(keyed, fraction, F.col("_key"), seed, "sample").drop("_key")
+    sample = sample_fraction(records, fraction, "leg_id", seed, "sample")
     write_csv(sample, out_dir)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in records.columns])
     return records.sparkSession.read.schema(schema).csv(out_dir, header=True)
