@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols, Param, Params, TypeConverters
 from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tablewright.functions.columns import col, keyed_normal
+from tablewright.functions.columns import col, keyed_normal, missing, present_value
 from tablewright.operators.ranking import COMMON_VALUES, running_total, with_codes
 
 # ------------------------------------------------------------------ feature stages
@@ -181,6 +181,30 @@ class _LockedModels:
         return i, self._fit_one(i)
 
 
+# ---------------------------------------------------------------- sparse features
+
+HASHED_SIZE = 1 << 14
+
+
+def with_missing_marked(df: DataFrame, numeric: Sequence[str], strings: Sequence[str]) -> DataFrame:
+    """Numbers as doubles with ``<c>_missing`` beside them, and missing strings as a value of their own."""
+    exprs = {c: present_value(df, c).cast("double") for c in numeric}
+    exprs |= {f"{c}_missing": missing(df, c).cast("string") for c in numeric}
+    return df.withColumns(exprs | {c: F.coalesce(col(c), F.lit("")) for c in strings})
+
+
+def hashed_features(numeric: Sequence[str], strings: Sequence[str], size: int = HASHED_SIZE) -> Pipeline:
+    """One sparse vector of numbers and string values, for rows of ``with_missing_marked``.
+
+    Every value of a string column gets a place by its hash, so no dictionary is fitted or sent around, and a value
+    that was never seen in training weighs nothing.  Missing numbers take the mean of the training rows.
+    """
+    filled = [f"{c}_filled" for c in numeric]
+    return Pipeline(stages=[
+        Imputer(inputCols=list(numeric), outputCols=filled, strategy="mean"),
+        FeatureHasher(inputCols=[*filled, *[f"{c}_missing" for c in numeric], *strings], outputCol="features", numFeatures=size)])
+
+
 # ---------------------------------------------------------------- random features
 
 def rbf_feature_params(d: int, gamma: float, n_components: int, seed: int = 42):
@@ -341,6 +365,15 @@ def classification_report(predictions: DataFrame, classes: Sequence, label: str
     return per.drop("total").unionByName(macro).unionByName(weighted)
 
 
+def errors_by_group(predictions: DataFrame, by: str, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Per group, NULL being one: rows, shares with label 1 and with prediction 1, accuracy, and recall of label 1."""
+    actual, predicted = (F.col(c).cast("double") for c in (label, prediction))
+    right = (actual == predicted).cast("double")
+    return predictions.groupBy(col(by)).agg(
+        F.count(F.lit(1)).alias("test_rows"), F.avg(actual).alias("actual_share"), F.avg(predicted).alias("predicted_share"),
+        F.avg(right).alias("accuracy"), F.avg(F.when(actual == 1, predicted)).alias("recall"))
+
+
 def roc_auc_exact(df: DataFrame, score: str, label: str) -> DataFrame:
     """Exact ROC AUC (Mann-Whitney): P(score of a positive > score of a negative), ties 1/2.
 

@@ -147,6 +147,12 @@ def describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return out.select(*keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
+def for_every_column(stats: DataFrame, cols: Sequence[str], zeros: Sequence[str]) -> DataFrame:
+    """``stats`` with one row for each of ``cols``; those without any value get 0 in the ``zeros`` and NULL elsewhere."""
+    names = stats.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(stats, "column_name", "left").fillna(0, list(zeros))
+
+
 def profile(df: DataFrame, cols: Sequence[str] | None = None, cutoff: int = 100) -> DataFrame:
     """``describe`` plus missing fraction, distinct count and a Continuous/Categorical type."""
     cols = list(columns_of_kind(df, "numeric") if cols is None else cols)

@@ -3,15 +3,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.columns import col, columns_of_kind
+from tablewright.operators import models as M
 from tablewright.operators import profile as P
-from tablewright.operators.clean import drop_incomplete
+from tablewright.operators.clean import drop_incomplete, row_identity
 from tablewright.operators.models import pairwise_products
-from tablewright.operators.ranking import COMMON_VALUES, running_total, with_codes
+from tablewright.operators.ranking import COMMON_VALUES, global_rank, running_total, with_codes
+from tablewright.operators.sampling import random_split
 from tablewright.session import read_table, work_dir
 from tablewright.sources.files import write_csv
 
@@ -117,6 +121,42 @@ def full_outer_lookup(df: DataFrame, lookup: DataFrame, left_on: str, right_on:
     return left.unionByName(unmatched, allowMissingColumns=True)
 
 
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and present values per column after typing and trimming, before incomplete rows go."""
+    typed = trim_strings(cast_floats_to_int(people(spark, tables_dir)))
+    return P.null_counts(typed).select("column_name", "missing", "present")
+
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, count(*) - count({v}) AS missing, count({v}) AS present FROM census_people"
+    for f in CENSUS_SCHEMA.fields
+    for v in [f"try_cast(trunc({f.name}) AS INTEGER)" if isinstance(f.dataType, T.FloatType) else f.name])
+
+
+# -------------------------------------------------------------------------- income
+
+def income_label(income: Column) -> Column:
+    """1 for more than 50K, 0 for up to 50K, with or without a trailing dot; else NULL."""
+    return F.when(income.isin(">50K", ">50K."), 1.0).when(income.isin("<=50K", "<=50K."), 0.0)
+
+
+def income_by_status(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Errors of an income classifier per marital status, on a fifth of the people that it has not seen.
+
+    Each row is held out by a draw of its own; equal rows are numbered for that, in parallel.  Logistic regression on hashed
+    features bears missing and unseen values, so no row is dropped for them.
+    """
+    rows = trim_strings(people(spark, tables_dir))
+    named = rows.withColumn("_same", F.hex(row_identity(rows, rows.columns))).withColumn("label", income_label(F.col("income"))).where("label is not null")
+    numbered = global_rank(named, ["_same"], ["_same"], "_copy")
+    numeric = columns_of_kind(rows, "numeric")
+    strings = [c for c in columns_of_kind(rows, "string") if c != "income"]
+    marked = M.with_missing_marked(numbered.withColumn("status", F.col("marital_status")), numeric, strings)
+    split = random_split(marked, 0.2, F.concat_ws("#", "_same", "_copy"), seed, "income")
+    model = Pipeline(stages=[M.hashed_features(numeric, strings), LogisticRegression(maxIter=50, regParam=0.001)]).fit(split.where("split = 'train'"))
+    return M.errors_by_group(model.transform(split.where("split = 'test'")), "status").withColumnRenamed("status", "marital_status")
+
+
 def prepare(df: DataFrame) -> DataFrame:
     """Types and trims raw rows, drops incomplete ones and adds the pairwise products."""
     typed = trim_strings(cast_floats_to_int(df))

@@ -374,6 +374,16 @@ def clean_and_profile(spark: SparkSession, tables_dir: str, out_dir: str | None
     return cleaned
 
 
+def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of every continuous column of the cleaned exams."""
+    cleaned = clean_exams(exams(spark, tables_dir))
+    continuous = ["age", *_doubles(cleaned)]
+    counts = P.value_count_table(P.to_long(cleaned, [c for i, c in enumerate(continuous) if c not in continuous[:i]]), ["column_name"]).persist()
+    sizes = counts.where("value is not null").groupBy("column_name").agg(F.sum("c").alias("n"))
+    stats = sizes.join(P.box_stats_counts(counts, ["column_name"]), "column_name")
+    return P.for_every_column(stats, sorted(set(continuous)), ["n", "outliers"])
+
+
 _CONTINUOUS_SQL_COLS = ["age"] + [c for c in _HEART_COLUMNS if c in _HEART_DOUBLES and c not in ("restckm", "exerckm")]
 
 
@@ -412,6 +422,17 @@ def _clean_sql() -> str:
 
 CLEAN_AND_PROFILE_SQL = _clean_sql()
 
+BOX_STATS_SQL = f"""
+WITH cleaned AS ({CLEAN_AND_PROFILE_SQL}),
+v AS ({S.union_all([f"SELECT {S.lit(c)} AS column_name, CAST({S.ident(c)} AS DOUBLE) AS v FROM cleaned" for c in _CONTINUOUS_SQL_COLS])}),
+q AS (SELECT column_name, count(v) AS n, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75
+      FROM v GROUP BY column_name)
+SELECT column_name, n, p25, p50, p75, min(v) FILTER (WHERE v >= p25 - 1.5 * (p75 - p25)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= p75 + 1.5 * (p75 - p25)) AS upper_whisker,
+       count(*) FILTER (WHERE v < p25 - 1.5 * (p75 - p25) OR v > p75 + 1.5 * (p75 - p25)) AS outliers
+FROM v JOIN q USING (column_name) GROUP BY ALL
+"""
+
 
 # ------------------------------------------------------------------ training table
 
@@ -649,13 +670,16 @@ def labelled_exams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def impute_and_repair(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Repairs the modeling columns and draws missing smoking status at chart-page rates."""
+    """Repairs the modeling columns and draws missing smoking status at chart-page rates.
+
+    Modes and means come from all exams, those without a label too.  Missing pressures are filled, low ones kept.
+    """
+    everyone = exams(spark, tables_dir)
     base = labelled_exams(spark, tables_dir).select("record_no", *MODEL_COLUMNS)
     flags = ["painloc", "painexer", "fbs", "prop", "nitr", "pro", "diuretic", "exang"]
-    out = C.repair_domain(base, {**{f: [0, 1] for f in flags}, "cp": [1, 2, 3, 4], "slope": [1, 2, 3]})
-    out = C.repair_range(out, "trestbps", 100.0, None, basis="all")
-    out = C.repair_range(out, "oldpeak", 0.0, 4.0, basis="all")
-    out = C.fill_mean(out, ["thaldur", "thalach"])
+    out = C.repair_domain(base, {**{f: [0, 1] for f in flags}, "cp": [1, 2, 3, 4], "slope": [1, 2, 3]}, fit_on=everyone)
+    out = C.repair_range(out, "oldpeak", 0.0, 4.0, basis="all", fit_on=everyone)
+    out = C.fill_mean(out, ["trestbps", "thaldur", "thalach"], fit_on=everyone)
     rates = chart_age_rates(spark, tables_dir)
     rate = C.band_rate(F.col("age"), rates) if rates else F.lit(None).cast("double")
     out = C.impute_bernoulli(out, "smoke", rate, F.col("record_no"), seed, "smoke", "smoke")

@@ -20,7 +20,7 @@ from tablewright.operators.clean import iqr_bounds
 from tablewright.operators.sampling import sample_fraction, sample_n
 from tablewright.operators.timeline import sum_nearby, totals_as_of
 from tablewright.plans import sql as S
-from tablewright.session import read_table, work_dir
+from tablewright.session import fresh_dir, read_table
 from tablewright.sources.files import write_csv
 
 # Declared schema of a delivered flight record.
@@ -419,7 +419,7 @@ def sample_one_percent(spark: SparkSession, tables_dir: str, fraction: float = 0
     """A reproducible 1% Bernoulli sample of the records rendered as text, written as CSV."""
     df = flights(spark, tables_dir)
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    return sample_text_records(as_text, out_dir or work_dir(spark, "flight_sample_one_percent"), fraction, seed)
+    return sample_text_records(as_text, out_dir or fresh_dir(spark, "flight_sample_one_percent"), fraction, seed)
 
 
 SAMPLE_ONE_PERCENT_SQL = None  # string rendering of floats and timestamps differs between engines
@@ -522,7 +522,7 @@ def records_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         "leg_id", F.make_date("Year", "Month", "DayofMonth").alias("flight_date"),
         *[F.when(F.col(c) == "", F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
           if c == "CancellationCode" else F.col(c) for c in FLIGHT_COLUMNS if c != "leg_id"])
-    target = out_dir or work_dir(spark, "flight_records")
+    target = out_dir or fresh_dir(spark, "flight_records")
     shaped.write.mode("overwrite").partitionBy("Month").parquet(target)
     back = spark.read.parquet(target)
     return back.select("leg_id", "flight_date", *[c for c in FLIGHT_COLUMNS if c != "leg_id"])

@@ -94,27 +94,9 @@ def auto_features(df: DataFrame, label: str, ids) -> tuple[Pipeline, list[str]]:
 
 
 def auto_pipeline(df: DataFrame, label: str, ids, classifier) -> Pipeline:
-    """From the schema: frequency-encode strings, mean-fill numbers, add the product of
-    every pair of numeric features and each one's square, assemble and classify.
-
-    Every stage is fitted on the rows given to ``fit``, so inside cross-validation the
-    encoders and means are refitted in every fold.
-    """
-    numeric = [c for c in columns_of_kind(df, "numeric") if c != label and c not in ids]
-    strings = [c for c in columns_of_kind(df, "string") if c != label and c not in ids]
-    filled = [f"{c}_f" for c in numeric]
-    stages = [Imputer(inputCols=numeric, outputCols=filled, strategy="mean")]
-    enc_out = [f"{c}_index" for c in strings]
-    if strings:
-        stages.append(M.FrequencyEncoder(inputCols=strings, outputCols=enc_out))
-    products = M.PairwiseProduct(inputCols=filled, includeSelf=False)
-    squares = M.SquareFeatures(inputCols=filled)
-    stages += [products, squares]
-    feats = filled + enc_out + products.outputNames() + squares.outputNames()
-    stages.append(M.assembler(feats))
-    classifier.setLabelCol("label").setFeaturesCol("features")
-    stages.append(classifier)
-    return Pipeline(stages=stages)
+    """``auto_features`` and a classifier, every stage fitted on the rows given to ``fit``."""
+    features, _ = auto_features(df, label, ids)
+    return Pipeline(stages=[*features.getStages(), classifier.setLabelCol("label").setFeaturesCol("features")])
 
 
 def _prepared(spark: SparkSession, tables_dir: str, seed: int) -> DataFrame:
@@ -162,3 +144,10 @@ def auto_model(spark: SparkSession, tables_dir: str, seed: int = 7576) -> DataFr
     data.unpersist()
     return spark.createDataFrame(rows, "model string, test_auc double, test_accuracy double, n_features int")
 
+
+def auto_model_metrics(spark: SparkSession, tables_dir: str, seed: int = 7576) -> DataFrame:
+    """``auto_model`` with the sizes of the split that both models share."""
+    sides = _prepared(spark, tables_dir, seed).agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"), F.count_if(F.col("split") == "test").alias("test_rows")).first()
+    return auto_model(spark, tables_dir, seed).select(
+        "model", *[F.lit(n).cast("long").alias(name) for name, n in sides.asDict().items()], "test_auc", "test_accuracy")

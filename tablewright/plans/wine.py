@@ -23,7 +23,7 @@ from tablewright.operators.models import pairwise_products
 from tablewright.operators.sampling import copy_key, exact_split
 from tablewright.plans import sql as S
 from tablewright.session import read_table, work_dir
-from tablewright.sources.tables import drop_tables, save_table
+from tablewright.sources.tables import materialize, save_table
 
 FEATURES = ["Alcohol", "Malic_acid", "Ash", "Acl", "Mg", "Phenols", "Flavanoids", "Nonflavanoid_phenols",
             "Proanth", "Color_int", "Hue", "OD", "Proline"]
@@ -44,7 +44,7 @@ def clean_stage(spark: SparkSession, tables_dir: str, table: str = "wine_cleaned
     """Stages the surviving rows as a catalog table (replaced on each run) and writes
     summary statistics of the cleaned numeric columns beside it."""
     cleaned = clean(samples(spark, tables_dir))
-    staged = save_table(cleaned, table, work_dir(spark, "catalog", table))
+    staged = save_table(cleaned, table)
     P.describe(staged, FEATURES).write.mode("overwrite").parquet(work_dir(spark, "wine_clean_summary"))
     return staged
 
@@ -63,6 +63,18 @@ def _clean_sql() -> str:
 CLEAN_STAGE_SQL = _clean_sql()
 
 
+def clean_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of the label and every measurement of the cleaned samples."""
+    columns = [LABEL, *FEATURES]
+    return P.for_every_column(P.describe(clean(samples(spark, tables_dir)), columns), columns, ["count"])
+
+
+CLEAN_SUMMARY_SQL = f"WITH cleaned AS ({CLEAN_STAGE_SQL})\n" + S.union_all([
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, min({c}) AS min, "
+    f"quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, max({c}) AS max "
+    "FROM cleaned" for c in [LABEL, *FEATURES]])
+
+
 def exact_split_job(spark: SparkSession, tables_dir: str, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
     """Exactly ceil(0.2 n) shuffled rows go to 'test'."""
     df = samples(spark, tables_dir)
@@ -191,34 +203,28 @@ def _feature_sets(df: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
     return {"base": (df, FEATURES), "max": (maxed, FEATURES + max_cols), "product": (prod, FEATURES + prod_cols)}
 
 
+def _normalized(cleaned: DataFrame, seed: int) -> DataFrame:
+    train, test, _ = _split_scaled(cleaned, seed)
+    return train.unionByName(test)
+
+
 def _selection(spark: SparkSession, tables_dir: str, seed: int = SEED, stage: bool = True):
-    raw = samples(spark, tables_dir)
     if stage:
-        raw = save_table(raw, "wine_raw", work_dir(spark, "catalog", "wine_raw"))
-        cleaned = save_table(clean(raw), "wine_clean", work_dir(spark, "catalog", "wine_clean"))
+        save_table(samples(spark, tables_dir), "wine_raw")
+        materialize(spark, lambda raw: {"wine_clean": clean(raw)}, ["wine_raw"], drop=["wine_raw"])
+        normalized = materialize(spark, lambda cleaned: {"wine_normalized": _normalized(cleaned, seed)}, ["wine_clean"])["wine_normalized"]
+        wider = materialize(spark, lambda rows: {f"wine_features_{n}": df for n, (df, _) in _feature_sets(rows).items() if n != "base"}, ["wine_normalized"])
+        tables = {n: wider.get(f"wine_features_{n}", normalized) for n in _feature_sets(normalized)}
     else:
-        cleaned = clean(raw)
-    train, test, params = _split_scaled(cleaned, seed)
-    if stage:
-        normalized = save_table(train.unionByName(test), "wine_normalized", work_dir(spark, "catalog", "wine_normalized"))
-        train = normalized.where(F.col("split") == "train")
-        test = normalized.where(F.col("split") == "test")
+        normalized = _normalized(clean(samples(spark, tables_dir)), seed)
+        tables = {n: df for n, (df, _) in _feature_sets(normalized).items()}
+    test = normalized.where(F.col("split") == "test")
     scores, fitted = [], {}
-    for name, (tr, feats) in _feature_sets(train).items():
-        te = _feature_sets(test)[name][0]
-        if stage and name != "base":
-            tr = save_table(tr.unionByName(te), f"wine_features_{name}",
-                            work_dir(spark, "catalog", f"wine_features_{name}"))
-            te = tr.where(F.col("split") == "test")
-            tr = tr.where(F.col("split") == "train")
-        model = _lr_fit(tr, feats)
-        pred = model.transform(te.withColumn("label", F.col(LABEL).cast("double")))
-        acc = M.accuracy(pred)
-        scores.append((name, acc))
+    for name, (_, feats) in _feature_sets(normalized).items():
+        model = _lr_fit(tables[name].where(F.col("split") == "train"), feats)
+        pred = model.transform(tables[name].where(F.col("split") == "test").withColumn("label", F.col(LABEL).cast("double")))
+        scores.append((name, M.accuracy(pred)))
         fitted[name] = (model, feats)
-    if stage:
-        # The raw stage is spent once every feature table is written.
-        drop_tables(spark, ["wine_raw"])
     base = dict(scores)["base"]
     promoted = M.promote(base, [(n, a) for n, a in scores if n != "base"], 0.01, "base", "product")
     return scores, promoted, fitted, test

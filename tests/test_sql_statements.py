@@ -26,7 +26,7 @@ CASES = [
     (clinical, "drop_trailing_records"), (clinical, "stratified_split_job"), (clinical, "clean_and_profile"),
     (clinical, "training_features"), (clinical, "rule_classification_report"), (clinical, "score_roc_auc"),
     (census, "capital_gain_by_status"), (census, "label_encode"), (census, "prepare_and_enrich"),
-    (passengers, "random_split_job"), (passengers, "frequency_encode"),
+    (census, "null_counts"), (clinical, "box_stats"), (wine, "clean_summary"), (passengers, "random_split_job"), (passengers, "frequency_encode"),
     (wine, "clean_stage"), (wine, "exact_split_job"), (wine, "minmax_scale"), (wine, "pairwise_max_job"),
     (text, "word_count"),
 ]
