@@ -27,8 +27,14 @@ from tablewright.session import read_table
 FIT_ROWS = 10_000
 #: What a given label adds to the log odds, as a voter that is right 19 times out of 20.
 LABEL_WEIGHT = float(np.log(19))
-#: Words that labelled rows suggest, at most, and the voters they are dealt to.
-LEARNED_WORDS, LEARNED_VOTERS = 48, 7
+#: Words and beginnings that labelled rows suggest, at most, and the voters they are dealt to.  There must be enough of them for
+#: every language: where no voter can speak, silence would count against a label.
+LEARNED_WORDS, LEARNED_VOTERS = 400, 7
+#: The label model's say ends here, so that a given label is never overruled outright.
+LEAST_CHANCE = 0.05
+
+#: Beginnings of words that count as features of their own.  Short stems are needed where a language inflects heavily.
+STEM_BYTES = (4, 5, 7)
 
 #: Word lists of English insults and slurs on a person's mind, worth and character, and of threats.
 WORD_LISTS = (
@@ -51,14 +57,14 @@ def phrase_hashes() -> np.ndarray:
 
 
 def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Columns for each text's words and for their first 5 and 7 bytes.
+    """Columns for each text's words and for their first 4, 5 and 7 bytes.
 
     Beginnings stand for all forms of a word, as languages with many endings have them.  Up to four
     occurrences of each have columns of their own, so that a word that is harmless once may count when it returns.
     """
     words = scan_words(data, offsets, LETTERS)
     prefix = prefix_hashes(LETTERS.folded[data])
-    stems = [range_hash(prefix, words.start, np.minimum(words.end, words.start + n)) + np.uint64(n) for n in (5, 7)]
+    stems = [range_hash(prefix, words.start, np.minimum(words.end, words.start + n)) + np.uint64(n) for n in STEM_BYTES]
     columns = (np.column_stack([words.hash, *stems]) % np.uint64(FEATURES)).astype(np.int64)
     parts = []
     for a, b in zip(words.first, words.first[1:]):
@@ -229,7 +235,7 @@ def fit_toxicity(docs: DataFrame, rows: DataFrame, limit: int = FIT_ROWS) -> Tox
 
     keep = np.concatenate([log_ratios(counts, texts, 5, 0.5) != 0, np.ones(1 << VOTERS, bool)])
     table_rows, features, first = gather(sample_rows(rows, limit), with_votes, keep, ["label"])
-    prior = np.clip(chance[features[first[1:] - 1] - FEATURES], 1e-3, 1 - 1e-3)
+    prior = np.clip(chance[features[first[1:] - 1] - FEATURES], LEAST_CHANCE, 1 - LEAST_CHANCE)
     # The row's own label is one more voter.
     target = sigmoid(np.log(prior / (1 - prior)) + LABEL_WEIGHT * (2 * table_rows["label"].to_numpy(float) - 1))
     features = np.delete(features, first[1:] - 1)
