@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -98,20 +98,31 @@ class Numbers(dict):
 class WordMemo:
     """Encodes texts through a tokenizer that treats words apart, each distinct word once.
 
-    Ids are kept for up to ``LIMIT`` words; then the memo starts anew.
+    Beyond ``LIMIT`` words, those that were used least are forgotten: at least half of all, so that this is rare.
     """
 
-    LIMIT = 1_000_000
+    LIMIT = 1_500_000
     APART = "\0"
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.mark = self.tokenizer.encode(self.APART, add_special_tokens=False).ids[0]
-        self.clear()
-
-    def clear(self) -> None:
         self.numbers = Numbers()
         self.start, self.length, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.uses = np.zeros(0, np.int32)
+
+    def forget(self) -> None:
+        """Keeps the words used most, no more than half of ``LIMIT``; older uses then count for less."""
+        most = self.LIMIT // 2
+        kept = np.flatnonzero(self.uses > max(1, np.partition(self.uses, -most - 1)[-most - 1]))
+        used = np.zeros(len(self.uses), bool)
+        used[kept] = True
+        numbers = Numbers()
+        numbers.update(zip(compress(self.numbers, used.tolist()), range(len(kept))))
+        self.numbers = numbers
+        self.ids = self.ids[ranges(self.start[kept], self.length[kept])]
+        self.length, self.uses = self.length[kept], self.uses[kept] // 2
+        self.start = np.cumsum(self.length) - self.length
 
     def learn(self, words: list[str]) -> None:
         """Encodes new words in one go, with a mark between them; words that hold the mark go one by one."""
@@ -136,13 +147,16 @@ class WordMemo:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """``(ids of all texts, how many each has)``."""
         if len(self.numbers) > self.LIMIT:
-            self.clear()
+            self.forget()
         words = [t.replace("\n", " ").split(" ") for t in texts]
         count = np.array([len(w) for w in words])
         index = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, count.sum())
         if self.numbers.new:
             self.learn(self.numbers.new)
             self.numbers.new = []
+        uses = np.bincount(index, minlength=len(self.length)).astype(np.int32)
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
         length = self.length[index]
         total = np.concatenate([[0], np.cumsum(length)])
         edges = np.concatenate([[0], np.cumsum(count)])

@@ -61,3 +61,17 @@ def test_no_rows(spark):
     with open(MODEL, encoding="utf-8") as file:
         T.write_token_file(documents(spark, ["x"]).where("doc_id < 0"), path, file.read(), 1)
     assert T.read_token_file(spark, path).collect() == []
+
+
+def test_a_full_memo_keeps_what_is_used(monkeypatch):
+    """Common words stay known, rare ones are learned again, and the ids are the tokenizer's either way."""
+    monkeypatch.setattr(T.WordMemo, "LIMIT", 60)
+    with open(MODEL, encoding="utf-8") as file:
+        memo = T.WordMemo(file.read())
+    for k in range(12):
+        texts = [f"the and of rare{k}x{j} word{j % 4}" for j in range(30)] + ["", " \n\0 the"]
+        ids, count = memo.encode(texts)
+        assert ids.tolist() == [i for t in texts for i in memo.tokenizer.encode(t, add_special_tokens=False).ids]
+        assert count.sum() == len(ids) and len(memo.numbers) <= 60 + 40
+    memo.forget()
+    assert {"the", "and", "of"} <= set(memo.numbers) and not any(w.startswith("rare0x") for w in memo.numbers)
