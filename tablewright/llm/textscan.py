@@ -8,6 +8,7 @@ so that memory follows the slice, or the longest single text, and not the batch.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+#: Words of this many bytes get a cryptographic hash, as sums modulo 2^64 agree on some long patterns of two letters.
+LONG_WORD = 256
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = 0xD6E8FEB86659FD93
@@ -131,8 +134,10 @@ def scan_words(data: np.ndarray, offsets: np.ndarray, letters: Alphabet) -> Word
     after[:-1] = inside[1:]
     after[edges[edges > 0] - 1] = False
     end = np.flatnonzero(inside & ~after) + 1
-    prefix = prefix_hashes(letters.folded[data])
-    return Words(start, end, range_hash(prefix, start, end), np.searchsorted(start, offsets))
+    hashes = range_hash(prefix_hashes(letters.folded[data]), start, end)
+    for k in np.flatnonzero(end - start >= LONG_WORD):
+        hashes[k] = int.from_bytes(hashlib.blake2b(data[start[k]:end[k]].tobytes().lower(), digest_size=8).digest())
+    return Words(start, end, hashes, np.searchsorted(start, offsets))
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

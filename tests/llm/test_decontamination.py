@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
-from texts import documents, letters, odd_texts, prose
+from texts import documents, doubled, letters, odd_texts, prose
 
 from tablewright.llm import decontamination as D
 from tablewright.session import read_table
@@ -58,3 +58,10 @@ def test_empty_tables(spark):
     docs, none = documents(spark, ["one two"]), spark.createDataFrame([], "item_id long, text string")
     assert D.find_contamination(docs.where("doc_id < 0"), none).collect() == []
     assert [r.contaminated for r in D.find_contamination(docs, none).collect()] == [False]
+
+
+def test_long_words_that_differ_are_no_hit(spark):
+    ours, theirs = zip(*(doubled(n) for n in (6, 8, 10, 12)))
+    items = spark.createDataFrame([(str(k), t) for k, t in enumerate(theirs)], "item_id string, text string")
+    assert not any(r.contaminated for r in D.find_contamination(documents(spark, ours), items).collect())
+    assert all(r.contaminated for r in D.find_contamination(documents(spark, theirs), items).collect())

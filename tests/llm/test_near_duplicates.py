@@ -6,7 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
-from texts import documents, odd_texts, prose, spaced
+from texts import documents, doubled, odd_texts, prose, spaced
 
 from tablewright.llm import near_duplicates as N
 from tablewright.llm.components import connected_components
@@ -105,3 +105,8 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(5, k) for k in range(200, 260)] + [(7, 7), (250, 900)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{k: 100 for k in range(100, 161)}, 5: 5, **{k: 5 for k in range(200, 260)}, 900: 5}
+
+
+def test_long_words_that_differ_are_not_copies(spark):
+    docs = documents(spark, [w for n in (6, 8, 10, 12) for w in doubled(n)])
+    assert all(r.kept for r in N.near_duplicates(docs).collect())

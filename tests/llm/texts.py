@@ -38,3 +38,11 @@ def letters(text: str | None) -> list[str]:
     """Runs of ASCII letters and digits and of all characters beyond ASCII, A-Z in lower case."""
     lower = re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+
+
+def doubled(n: int) -> tuple[str, str]:
+    """Two different words of ``2 ** n`` letters on which sums modulo a power of two agree: each half is the other's swapped."""
+    a, b = "a", "b"
+    for _ in range(n):
+        a, b = a + b, b + a
+    return a, b
