@@ -19,13 +19,17 @@ from tablewright.llm.toxicity import without_toxic
 from tablewright.session import fresh_dir, read_table
 
 SHARDS = 24
+#: Texts with this score or more go.  On labelled rows kept out of the fit it loses less than one clean text in 500.
+TOXIC = 0.2
 #: The key of a row between the first stage and the last, as ids may be null or repeated.
-ROW = "_row"
+ROW = "__corpus_row"
+#: The same key in a table that is joined to the documents; neither name is one that documents have.
+FOUND = "__corpus_row_found"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that are not predicted to be toxic, each row with a key of its own."""
-    return without_toxic(docs, read_table(spark, tables_dir, "labels")).withColumn(ROW, F.monotonically_increasing_id())
+    return without_toxic(docs, read_table(spark, tables_dir, "labels"), TOXIC).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,23 +37,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     The one with the smallest id stays; null ids come last.
     """
-    groups = near_duplicates(docs, key=ROW).select(F.col("doc_id").alias("_id"), "component_id")
+    groups = near_duplicates(docs, key=ROW).select(F.col("doc_id").alias(FOUND), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW]
-    kept = docs.select("doc_id", ROW).join(groups, F.col(ROW) == F.col("_id")).groupBy("component_id").agg(first.alias("_id"))
-    return docs.join(kept, F.col(ROW) == F.col("_id"), "left_semi")
+    kept = docs.select("doc_id", ROW).join(groups, F.col(ROW) == F.col(FOUND)).groupBy("component_id").agg(first.alias(FOUND))
+    return docs.join(kept, F.col(ROW) == F.col(FOUND), "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that share no passage of ten words with a benchmark item."""
     found = find_contamination(docs, read_table(spark, tables_dir, "benchmark"), key=ROW).where("contaminated")
-    return docs.join(found.select(F.col("doc_id").alias("_id")), F.col(ROW) == F.col("_id"), "left_anti")
+    return docs.join(found.select(F.col("doc_id").alias(FOUND)), F.col(ROW) == F.col(FOUND), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as many times as the mix of its source takes it."""
-    copies = mix_sources(docs, [1.0, 2.0, 3.0], key=ROW).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return (docs.join(copies, F.col(ROW) == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns))
+    copies = mix_sources(docs, [1.0, 2.0, 3.0], key=ROW).where("copies > 0").select(F.col("doc_id").alias(FOUND), F.col("copies").alias("__corpus_copies"))
+    return (docs.join(copies, F.col(ROW) == F.col(FOUND))
+            .withColumn("__corpus_copy", F.explode(F.sequence(F.lit(1).cast("long"), "__corpus_copies"))).select(docs.columns))
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
