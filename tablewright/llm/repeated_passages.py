@@ -4,7 +4,7 @@ A byte goes if any string of ``SPAN`` bytes around it also starts somewhere else
 suffixes at every byte would cost many times the corpus, so only some are sorted.  Of the
 short strings in every ``SPAN`` bytes, the one with the smallest hash is an anchor.
 Equal passages have equal anchors at equal places, so each repeated passage shows up as two
-*pieces* of text around anchors of one hash:
+*pieces* of text around anchors of one hash.  Anchors that occur once are dropped first:
 
 1. Pieces that are equal as a whole are found by counting.  This settles copies, however many.
 2. Different pieces around one anchor may still share a passage.  The suffixes from the anchor
@@ -30,8 +30,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.staging import Staging
 from tablewright.llm.textscan import mix, powers, prefix_hashes, range_hash, ranges, text_slices
-from tablewright.session import fresh_dir, read_table, reliable_checkpoint
+from tablewright.session import read_table, reliable_checkpoint
 
 SPAN, GRAM = 200, 24
 #: Different pieces around one anchor that are sorted together at most.
@@ -41,6 +42,8 @@ PIECES_PER_CELL = 2_000
 SHALLOW_WORDS = 6
 #: A table of pieces or ranges with at most this many rows may be copied to every executor.
 BROADCAST_ROWS = 500_000
+#: So are the texts' repeated anchors up to this number, 40 MB of them.
+BROADCAST_ANCHORS = 5_000_000
 
 _PIECE = "start int, end int, length int, lead int, copies int, anchor long, piece long"
 
@@ -79,14 +82,35 @@ def find_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
             marks[place[run]].astype(np.int64), piece[run].astype(np.int64))
 
 
-def document_pieces(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """All pieces of all texts, numbered in ``id``."""
+def repeated_anchors(docs: DataFrame, key: str, text: str, staging: Staging) -> DataFrame:
+    """``_id, known``: the anchors of each text that occur more than once in the corpus, for texts that have any.
+
+    Most anchors occur once, and nothing around them can repeat.  Only hashes and ids are shuffled to tell.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, end, data, offsets in text_slices(batch.column(1)):
+                row, *_, copies, anchor, _ = find_pieces(data, offsets)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, end - at).take(pa.array(row)), pa.array(anchor), pa.array(copies)],
+                                                 names=["_id", "anchor", "copies"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    found = staging.keep(docs.select(key, text).mapInArrow(scan, f"_id {kind}, anchor long, copies long"))
+    repeated = found.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
+    return staging.keep(found.join(repeated, "anchor").groupBy("_id").agg(F.collect_set("anchor").alias("known")))
+
+
+def document_pieces(docs: DataFrame, known: DataFrame, key: str, text: str) -> DataFrame:
+    """All pieces around anchors that occur more than once, numbered in ``id``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for at, end, data, offsets in text_slices(batch.column(1)):
-                row, *rest = find_pieces(data, offsets)
+                found = find_pieces(data, offsets)
+                again = np.isin(found[6], batch.column(2).slice(at, end - at).flatten().to_numpy(zero_copy_only=False))
+                row, *rest = (x[again] for x in found)
                 ids = batch.column(0).slice(at, end - at).take(pa.array(row))
                 kinds = [np.int32] * 5 + [np.int64] * 2
                 yield pa.RecordBatch.from_arrays(
@@ -94,8 +118,11 @@ def document_pieces(docs: DataFrame, key: str, text: str) -> DataFrame:
                     names=["doc_id", "id", "start", "end", "length", "lead", "copies", "anchor", "piece"])
                 number += len(row)
 
+    few = (known.agg(F.sum(F.size("known"))).first()[0] or 0) <= BROADCAST_ANCHORS
+    both = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("_text")).join(
+        F.broadcast(known) if few else known, F.col("doc_id") == F.col("_id"))
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(scan, f"doc_id {kind}, id long, {_PIECE}")
+    return both.select("doc_id", "_text", "known").mapInArrow(scan, f"doc_id {kind}, id long, {_PIECE}")
 
 
 def common(a: bytes, b: bytes) -> int:
@@ -210,16 +237,12 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_ranges(docs: DataFrame, staging: Staging, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, start, end``: byte ranges, possibly overlapping, that make up all repeated passages."""
-    path = fresh_dir(docs.sparkSession, "pieces")
-    document_pieces(docs, key, text).write.parquet(path)
-    pieces = docs.sparkSession.read.parquet(path)
-    anchors = pieces.groupBy("anchor").agg(
-        F.sum("copies").alias("n"), F.min("piece").alias("least"), F.max("piece").alias("most"))
-    repeated = pieces.join(anchors.where("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("mixed")), "anchor")
-    same = repeated.groupBy("anchor", "piece").agg(F.sum("copies").alias("n"), F.min("id").alias("head"))
-    counted = reliable_checkpoint(repeated.join(same, ["anchor", "piece"]))
+    pieces = staging.keep(document_pieces(docs, repeated_anchors(docs, key, text, staging), key, text))
+    same = staging.keep(pieces.groupBy("anchor", "piece").agg(F.sum("copies").alias("n"), F.min("id").alias("head")))
+    around = same.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("mixed"))
+    counted = staging.keep(pieces.join(same.join(around, "anchor"), ["anchor", "piece"]))
     copied = counted.where("n > 1").select("doc_id", "start", "end")
 
     heads = counted.where("mixed and id = head")
@@ -260,8 +283,9 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     bytes are cut, ``kept`` may begin or end within a character.  Ids must be unique and not null.  A table
     without rows gives no rows; other columns are ignored.
     """
-    spans = small(reliable_checkpoint(repeated_ranges(docs, key, text).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))))
+    with Staging(docs.sparkSession, "pieces") as staging:
+        spans = small(reliable_checkpoint(repeated_ranges(docs, staging, key, text).groupBy(F.col("doc_id").alias("_id")).agg(
+            F.collect_list(F.struct("start", "end")).alias("spans"))))
     both = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("_text")).join(
         spans, F.col("doc_id") == F.col("_id"), "left")
 
