@@ -19,7 +19,7 @@ from tablewright.llm.toxicity import without_toxic
 from tablewright.session import fresh_dir, read_table
 
 SHARDS = 24
-#: Texts with this score or more go.  On labelled rows kept out of the fit it loses less than one clean text in 500.
+#: Texts with this score or more go.  On labelled rows kept out of the fit it loses about one clean text in 500.
 TOXIC = 0.2
 #: The key of a row between the first stage and the last, as ids may be null or repeated.
 ROW = "__corpus_row"
