@@ -21,6 +21,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols, Param, Params, TypeConverters
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -460,3 +461,33 @@ __all__ = [
     "noise_trials", "overall_variance", "pairwise_products", "promote", "rbf_feature_params",
     "rbf_features", "roc_auc_exact", "select_best", "tune",
 ]
+
+
+def fits_so_far(rows: DataFrame, inputs: Sequence[str], label: str, usable_from: str, times: Sequence[int]) -> list[tuple]:
+    """``(time, training rows, weights)`` of a least-squares fit per time, on all rows usable by then.
+
+    ``weights`` has the constant first, and is None without training rows.  One aggregation gathers the sums of products
+    for all times, with one row per value of ``usable_from``; the fits themselves solve systems as large as ``inputs``.
+    """
+    terms = [F.lit(1.0), *[col(c) for c in inputs], col(label)]
+    pairs = [(i, j) for i in range(len(terms)) for j in range(i, len(terms))]
+    sums = rows.groupBy(usable_from).agg(F.count(F.lit(1)), *[F.sum(terms[i] * terms[j]).alias(f"s{i}_{j}") for i, j in pairs]).collect()
+    fits = []
+    for time in sorted(times):
+        usable = [r for r in sums if r[0] <= time]
+        products = np.zeros((len(terms), len(terms)))
+        for k, (i, j) in enumerate(pairs):
+            products[i, j] = products[j, i] = sum(r[k + 2] for r in usable)
+        scale = np.sqrt(np.diag(products))[:-1]
+        scale[scale == 0] = 1.0
+        weights = np.linalg.lstsq(products[:-1, :-1] / np.outer(scale, scale), products[:-1, -1] / scale, rcond=1e-12)[0] / scale
+        fits.append((time, sum(r[1] for r in usable), weights.tolist() if usable else None))
+    return fits
+
+
+def log_odds(rows: DataFrame, terms: Sequence[str], label: str, weight: str) -> list[tuple[float, float]]:
+    """``(coefficient, standard error)`` of the constant and of each term, by maximum likelihood without penalty."""
+    model = GeneralizedLinearRegression(family="binomial", labelCol=label, weightCol=weight, maxIter=50, tol=1e-10).fit(
+        VectorAssembler(inputCols=list(terms), outputCol="features").transform(rows))
+    errors = model.summary.coefficientStandardErrors  # the constant's comes last
+    return list(zip([model.intercept, *model.coefficients.toArray().tolist()], [errors[-1], *errors[:-1]]))

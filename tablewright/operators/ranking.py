@@ -51,13 +51,13 @@ def _as_columns(order: Sequence[str | Column]) -> list[Column]:
 BROADCAST_GROUPS = 100_000
 
 
-def with_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+def with_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows`` with the columns of ``groups``, which has one row per ``by`` group.
 
     A few groups hold most rows, so the groups are copied to every executor unless they are too many.
     """
     few = groups.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
-    return null_safe_join(rows, F.broadcast(groups) if few else groups, by)
+    return null_safe_join(rows, F.broadcast(groups) if few else groups, by, how)
 
 
 #: At most this many values of a column count as common.

@@ -1,6 +1,6 @@
-"""Sums around a point in time and sums up to a date.
+"""Sums around a point in time, sums over a later stretch of time, and sums up to a date.
 
-Both work on rows that are already added up per place in time, so many events at one time cost no more than one.
+All work on rows that are already added up per place in time, so many events at one time cost no more than one.
 """
 
 from __future__ import annotations
@@ -30,6 +30,39 @@ def sum_nearby(df: DataFrame, at: str, value: str, reach: int, by: Sequence[str]
     return cells.withColumn(name, F.sum(col(value)).over(around)).where("_cell = _own").drop("_cell", "_own")
 
 
+def sums_ahead(points: DataFrame, asks: DataFrame, by: Sequence[str], first: int, last: int, sums: Sequence[str],
+               below: str) -> DataFrame:
+    """For each row of ``asks``, the ``sums`` over points of its group that lie ``first`` to ``last`` time units after it.
+
+    Both tables have the columns ``by``, a whole number ``at`` and a number ``place``.  ``below_<below>`` is the sum of
+    ``below`` over those points alone whose ``place`` is less than that of the ask; points without a place never are.  An
+    ask comes back in a few rows, whose sums add up to its own.
+
+    Points are never paired with asks.  Time is cut into blocks of 1, 2, 4 ... units; any stretch consists of a
+    few whole blocks, at most two of each length.  A block's running sum by place serves all asks that need it.
+    """
+    levels = range((last - first + 1).bit_length())
+    in_blocks = [F.struct(F.lit(k).alias("level"), F.shiftright("at", k).alias("number")) for k in levels]
+    needed = []
+    for k in levels:
+        start, end = F.shiftright(F.col("at") + (first + (1 << k) - 1), k), F.shiftright(F.col("at") + (last + 1), k)
+        for odd, number in ((start, start), (end, end - 1)):
+            needed.append(F.when((start < end) & (odd.bitwiseAND(F.lit(1)) == 1), F.struct(F.lit(k).alias("level"), number.alias("number"))))
+    own = [c for c in asks.columns if c not in {*by, "at", "place"}]
+    keys = [col(b) for b in by]
+    rows = points.select(*keys, F.explode(F.array(*in_blocks)).alias("_block"), F.col("place").cast("double").alias("_place"), *[col(s) for s in sums])
+    asked = asks.select(*keys, F.explode(F.array_compact(F.array(*needed))).alias("_block"), F.col("place").cast("double").alias("_place"),
+                        F.struct("at", "place", *[col(c) for c in own]).alias("_ask"))
+    block = Window.partitionBy(*keys, "_block")
+    # Asks come before points of the same place, so these don't count as below.
+    so_far = block.orderBy(F.col("_place").asc_nulls_last(), F.col("_ask").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = rows.unionByName(asked, allowMissingColumns=True).select(
+        *keys, "_ask", F.sum(col(below)).over(so_far).alias(f"below_{below}"), *[F.sum(col(s)).over(block).alias(s) for s in sums])
+    found = summed.where("_ask is not null")
+    return found.select(*keys, *[F.col("_ask")[c].alias(c) for c in ("at", "place", *own)],
+                        *[F.coalesce(col(s), F.lit(0)).alias(s) for s in (*sums, f"below_{below}")])
+
+
 def totals_as_of(changes: DataFrame, calendar: DataFrame, by: Sequence[str], at: str, sums: Sequence[str]) -> DataFrame:
     """For each group and date of ``calendar``, the ``sums`` over the group's changes up to and including that date.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,6 +157,51 @@ def income_by_status(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
     return M.errors_by_group(model.transform(split.where("split = 'test'")), "status").withColumnRenamed("status", "marital_status")
 
 
+SPLIT_COLUMNS = ["education", "marital_status", "sex"]
+
+
+def population_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population, share of high incomes and median working hours by education, marital status and sex, with all subtotals.
+
+    A respondent stands for ``fnlwgt`` people.  Respondents are first added up per group and number of hours, so
+    the medians are read off one row per number of hours.
+    """
+    rows = trim_strings(cast_floats_to_int(people(spark, tables_dir))).where("fnlwgt >= 1")
+    weight, high = F.col("fnlwgt").cast("long"), income_label(F.col("income"))
+    hours = "hours_per_week"
+    subsets = [[c for k, c in enumerate(SPLIT_COLUMNS) if use >> k & 1] for use in range(1 << len(SPLIT_COLUMNS))]
+    used = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in SPLIT_COLUMNS])
+    cells = rows.groupingSets([[*s, hours] for s in subsets], *SPLIT_COLUMNS, hours).agg(
+        F.when(used == "", "all").otherwise(used).alias("split_by"), F.count(F.lit(1)).alias("respondents"), F.sum(weight).alias("people"),
+        F.sum(weight * high).alias("high"), F.sum(F.when(high.isNotNull(), weight)).alias("known"))
+    group = Window.partitionBy("split_by", *SPLIT_COLUMNS)
+    at_work = F.when(F.col(hours).isNotNull(), F.col("people"))
+    up_to = F.sum(at_work).over(group.orderBy(hours).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    half = cells.withColumn("_half", 2 * up_to >= F.sum(at_work).over(group))
+    return half.groupBy("split_by", *SPLIT_COLUMNS).agg(
+        F.sum("respondents").alias("respondents"), F.sum("people").alias("people"),
+        F.try_divide(F.sum("high"), F.sum("known")).alias("high_income_share"), F.min(F.when(F.col("_half"), F.col(hours))).alias("median_hours"))
+
+
+POPULATION_ESTIMATES_SQL = """
+WITH t AS (SELECT trim(education) AS education, trim(marital_status) AS marital_status, trim(sex) AS sex,
+                  try_cast(trunc(fnlwgt) AS INTEGER) AS weight, try_cast(trunc(hours_per_week) AS INTEGER) AS hours,
+                  CASE rtrim(trim(income), '.') WHEN '>50K' THEN 1 WHEN '<=50K' THEN 0 END AS high
+           FROM census_people),
+split AS (SELECT concat_ws('+', CASE WHEN e THEN 'education' END, CASE WHEN m THEN 'marital_status' END, CASE WHEN s THEN 'sex' END) AS used,
+                 CASE WHEN e THEN education END AS education, CASE WHEN m THEN marital_status END AS marital_status,
+                 CASE WHEN s THEN sex END AS sex, weight, hours, high
+          FROM t, (VALUES (true), (false)) a(e), (VALUES (true), (false)) b(m), (VALUES (true), (false)) c(s) WHERE weight >= 1),
+ordered AS (SELECT *, sum(CASE WHEN hours IS NOT NULL THEN weight END) OVER (PARTITION BY used, education, marital_status, sex) AS at_work,
+                   sum(CASE WHEN hours IS NOT NULL THEN weight END) OVER (PARTITION BY used, education, marital_status, sex ORDER BY hours) AS up_to
+            FROM split)
+SELECT CASE used WHEN '' THEN 'all' ELSE used END AS split_by, education, marital_status, sex, count(*) AS respondents,
+       CAST(sum(weight) AS BIGINT) AS people, sum(weight * high) / sum(CASE WHEN high IS NOT NULL THEN weight END) AS high_income_share,
+       min(CASE WHEN 2 * up_to >= at_work THEN hours END) AS median_hours
+FROM ordered GROUP BY used, education, marital_status, sex
+"""
+
+
 def prepare(df: DataFrame) -> DataFrame:
     """Types and trims raw rows, drops incomplete ones and adds the pairwise products."""
     typed = trim_strings(cast_floats_to_int(df))

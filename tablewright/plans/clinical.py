@@ -8,6 +8,7 @@ continuous measurements.  Missing means NULL, or NaN in float columns.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import mean, variance
 
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -23,7 +24,7 @@ from tablewright.operators import profile as P
 from tablewright.operators.extract import chart_series
 from tablewright.operators.sampling import drop_last, exact_split, fold_column, random_split, stratified_split
 from tablewright.plans import sql as S
-from tablewright.session import read_table, work_dir
+from tablewright.session import read_table, reliable_checkpoint, work_dir
 from tablewright.sources.files import write_csv
 
 # Column roles of the exam export.
@@ -761,3 +762,41 @@ def impute_and_classify(spark: SparkSession, tables_dir: str, seed: int = SEED,
     report = M.classification_report(model.transform(test), [0, 1])
     cv = dict((name, score) for name, score, _ in results)[best]
     return report.select(F.lit(best).alias("model"), F.lit(cv).cast("double").alias("cv_accuracy"), "*")
+
+
+# -------------------------------------------------------------------------- effect of smoking
+
+EFFECT_TERMS = ["age", "sex", "smoke"]
+
+
+def smoking_effect(spark: SparkSession, tables_dir: str, seed: int = SEED, copies: int = 20) -> DataFrame:
+    """Log-odds of heart disease by age, sex and smoking, where missing smoking values are imputed many times.
+
+    In each copy of the data every missing value is drawn anew at the rate of the age band.  The standard error combines the
+    fits' own errors with how much their estimates differ (Rubin's rules).  Only counts per age, sex, smoking
+    and disease are fitted, at most a few hundred per copy however many exams there are.
+    """
+    df = exams(spark, tables_dir)
+    again = C.repeated_records(df, "record_no").select("record_no")
+    rows = df.join(again, "record_no", "left_anti").where("target in (0, 1) and sex in (0, 1) and age >= 15").select(
+        "record_no", "age", "sex", "target", F.when(F.col("smoke").isin(0, 1), F.col("smoke")).alias("smoke"))
+    drawn = C.impute_bernoulli(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).withColumn("draw", F.concat_ws("#", "record_no", "copy")),
+                               "smoke", C.band_rate(F.col("age"), AGE_SMOKING_RATES), F.col("draw"), seed, "smoke_filled", "smoking effect")
+    keys = ["copy", "age", "sex", "smoke_filled", "target"]
+    counts = drawn.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("smoke").isNull()).alias("imputed"))
+    # One small table in a fixed order, so that the fits add up in the same order each time.
+    counts = reliable_checkpoint(counts.repartition(1).sortWithinPartitions(*keys)).withColumnRenamed("smoke_filled", "smoke")
+    n, imputed = counts.where("copy = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("imputed"), F.lit(0))).first()
+    if counts.select("target").distinct().count() < 2:
+        fits = []
+    else:
+        fits = [M.log_odds(counts.where(F.col("copy") == k), EFFECT_TERMS, "target", "n") for k in range(1, copies + 1)]
+    out = []
+    for k, term in enumerate(["intercept", *EFFECT_TERMS]):
+        if not fits:
+            out.append((term, n, imputed, None, None, None, None))
+            continue
+        estimates, errors = [f[k][0] for f in fits], [f[k][1] for f in fits]
+        within, between = mean(e * e for e in errors), variance(estimates)
+        out.append((term, n, imputed, mean(estimates), within, between, (within + (1 + 1 / copies) * between) ** 0.5))
+    return spark.createDataFrame(out, "term string, n long, imputed long, estimate double, within_var double, between_var double, std_error double")

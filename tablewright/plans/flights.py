@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 from tablewright.functions.columns import (
     columns_of_kind, hhmm_to_hours, map_values, present_value, rate_per_hour,
 )
+from tablewright.operators import models as M
 from tablewright.operators import profile as P
 from tablewright.operators.clean import iqr_bounds
 from tablewright.operators.sampling import sample_fraction, sample_n
-from tablewright.operators.timeline import sum_nearby, totals_as_of
+from tablewright.operators.timeline import sum_nearby, sums_ahead, totals_as_of
 from tablewright.plans import sql as S
 from tablewright.session import fresh_dir, read_table
 from tablewright.sources.files import write_csv
@@ -427,6 +428,13 @@ SAMPLE_ONE_PERCENT_SQL = None  # string rendering of floats and timestamps diffe
 
 # ------------------------------------------------------------------------- timeline
 
+def clock_minute(hhmm: Column) -> Column:
+    """Minutes since midnight of a clock time written as HHMM; 1440 for 2400, NULL for an impossible time."""
+    hour, minute = F.floor(hhmm / 100), hhmm % 100
+    possible = (hhmm == 2400) | (hour.between(0, 23) & minute.between(0, 59))
+    return F.when(possible, hour * 60 + minute)
+
+
 def scheduled_minute(year: Column, month: Column, day: Column, hhmm: Column) -> Column:
     """The minute, counted from 1970, of a date and a clock time written as HHMM.
 
@@ -434,9 +442,7 @@ def scheduled_minute(year: Column, month: Column, day: Column, hhmm: Column) ->
     """
     none = F.lit(0)
     date = F.try_make_timestamp_ntz(year, month, day, none, none, none.cast("decimal(16,6)")).cast("date")
-    hour, minute = F.floor(hhmm / 100), hhmm % 100
-    possible = (hhmm == 2400) | (hour.between(0, 23) & minute.between(0, 59))
-    return F.when(possible, F.unix_date(date).cast("long") * 1440 + hour * 60 + minute)
+    return F.unix_date(date).cast("long") * 1440 + clock_minute(hhmm)
 
 
 def departure_congestion(spark: SparkSession, tables_dir: str, reach: int = 15) -> DataFrame:
@@ -470,6 +476,92 @@ FROM busy GROUP BY Origin, traffic
 """
 
 
+#: Minutes between two scheduled flights that make a connection, and the least real ones that passengers need.
+CONNECTION_MINUTES, CHANGE_MINUTES = (30, 180), 30
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections per airport of change and carrier, and how many were missed or can't be judged.
+
+    A connection is a flight and one that leaves its destination 30 to 180 minutes after its scheduled arrival, with the
+    same carrier and not back to where it came from.  It is missed if a flight was cancelled, the first was diverted, or less
+    than 30 minutes were left.  Connections are counted, never listed: all onward flights, less those that go back.
+    """
+    legs = flights(spark, tables_dir).dropDuplicates(["leg_id"])
+    leaves = scheduled_minute(*map(F.col, ("Year", "Month", "DayofMonth", "CRSDepTime")))
+    cancelled, lost = F.col("Cancelled") == 1, (F.col("Cancelled") == 1) | (F.col("Diverted") == 1)
+    timed = legs.withColumn("leaves", leaves).where("leaves is not null").withColumn(
+        # The first moment after departure at which the clock shows the scheduled arrival.
+        "arrives", F.col("leaves") + 1 + F.pmod(clock_minute(F.col("CRSArrTime")) - F.col("leaves") - 1, F.lit(1440)))
+    onward = timed.select("UniqueCarrier", F.col("Origin").alias("airport"), F.col("Dest").alias("other"), F.col("leaves").alias("at"),
+                          F.when(~cancelled, F.col("leaves") + present_value(legs, "DepDelay")).alias("place"), cancelled.cast("long").alias("cancelled"))
+    onward = onward.groupBy("UniqueCarrier", "airport", "other", "at", "place").agg(
+        F.count(F.lit(1)).alias("legs"), F.sum("cancelled").alias("cancelled"), F.count("place").alias("timed"))
+    arriving = timed.where("arrives is not null").groupBy(
+        "UniqueCarrier", F.col("Dest").alias("airport"), F.col("Origin").alias("other"), F.col("arrives").alias("at"),
+        F.when(~lost, F.col("arrives") + present_value(legs, "ArrDelay") + CHANGE_MINUTES).alias("place"), lost.alias("lost")).agg(
+        F.count(F.lit(1)).alias("times"))
+    anywhere = F.lit(None).cast("string")
+    onward = onward.withColumn("other", F.explode(F.array(anywhere, "other")))
+    arriving = arriving.withColumn("_to", F.explode(F.array(
+        F.struct(anywhere.alias("other"), F.col("times")), F.struct(F.col("other"), (-F.col("times")).alias("times"))))).withColumns(
+        {"other": F.col("_to.other"), "times": F.col("_to.times")}).drop("_to")
+    found = sums_ahead(onward, arriving, ["UniqueCarrier", "airport", "other"], *CONNECTION_MINUTES, ["legs", "cancelled", "timed"], "timed")
+    known = F.col("place").isNotNull()
+    missed = F.when(F.col("lost"), F.col("legs")).otherwise(F.col("cancelled") + F.when(known, F.col("below_timed")).otherwise(0))
+    unknown = F.when(F.col("lost"), 0).otherwise(F.col("legs") - F.col("cancelled") - F.when(known, F.col("timed")).otherwise(0))
+    return found.groupBy("airport", "UniqueCarrier").agg(*[F.sum(F.col("times") * n).alias(name) for name, n in (
+        ("connections", F.col("legs")), ("missed", missed), ("unknown", unknown))]).where("connections > 0")
+
+
+MISSED_CONNECTIONS_SQL = """
+WITH legs AS (SELECT DISTINCT ON (leg_id) *, try_cast(printf('%04d-%02d-%02d', Year, Month, DayofMonth) AS DATE) AS day
+              FROM flight_legs),
+timed AS (SELECT *, epoch(day) // 60 + CRSDepTime // 100 * 60 + CRSDepTime % 100 AS leaves,
+                 CASE WHEN CRSArrTime = 2400 OR CRSArrTime BETWEEN 0 AND 2359 AND CRSArrTime % 100 < 60
+                      THEN CRSArrTime // 100 * 60 + CRSArrTime % 100 END AS clock,
+                 CASE WHEN NOT isnan(DepDelay) THEN DepDelay END AS late_out, CASE WHEN NOT isnan(ArrDelay) THEN ArrDelay END AS late_in
+          FROM legs
+          WHERE day IS NOT NULL AND (CRSDepTime = 2400 OR CRSDepTime BETWEEN 0 AND 2359 AND CRSDepTime % 100 < 60)),
+arriving AS (SELECT *, leaves + 1 + ((clock - leaves - 1) % 1440 + 1440) % 1440 AS arrives FROM timed),
+pairs AS (SELECT a.Dest AS airport, a.UniqueCarrier, a.Cancelled = 1 OR b.Cancelled = 1 OR a.Diverted = 1
+                 OR b.leaves + b.late_out - a.arrives - a.late_in < 30 AS missed
+          FROM arriving a JOIN timed b ON a.UniqueCarrier = b.UniqueCarrier AND a.Dest = b.Origin AND b.Dest <> a.Origin
+                                      AND b.leaves BETWEEN a.arrives + 30 AND a.arrives + 180)
+SELECT airport, UniqueCarrier, count(*) AS connections, count(*) FILTER (WHERE missed) AS missed,
+       count(*) FILTER (WHERE missed IS NULL) AS unknown
+FROM pairs GROUP BY ALL
+"""
+
+
+def arrival_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, how well arrival delays are predicted from what is known at take-off.
+
+    Each month's linear model learns from legs of earlier months whose records had arrived before the month began; the
+    baseline predicts the departure delay.  A leg joins the training rows of some month and stays in those of all later
+    ones, so the sums that least squares needs are gathered in one pass over the legs and added up month by month.
+    """
+    legs = flights(spark, tables_dir).dropDuplicates(["leg_id"]).where("Month between 1 and 12")
+    number = F.col("Year") * 12 + F.col("Month") - 1
+    # A record that arrives within a month is of use from the next month on.
+    heard = F.year("received_at") * 12 + F.month("received_at")
+    inputs = {"late_out": present_value(legs, "DepDelay"), "taxi": present_value(legs, "TaxiOut"),
+              "miles": F.coalesce(present_value(legs, "Distance"), F.lit(0.0)), "no_miles": present_value(legs, "Distance").isNull().cast("double"),
+              "hour": hhmm_to_hours(F.col("CRSDepTime")).cast("double")}
+    rows = legs.select("Year", "Month", number.alias("period"), F.greatest(number + 1, heard).alias("usable"),
+                       present_value(legs, "ArrDelay").alias("late_in"), *[x.alias(name) for name, x in inputs.items()]).where(
+        "late_in is not null and late_out is not null and taxi is not null")
+    models = M.fits_so_far(rows, list(inputs), "late_in", "usable", [r[0] for r in rows.select("period").distinct().collect()])
+    known = spark.createDataFrame(models, "period int, train_legs long, weights array<double>")
+    # One row per month.
+    scored = rows.join(F.broadcast(known), "period")
+    terms = [F.lit(1.0), *map(F.col, inputs)]
+    guess = sum((F.col("weights")[k] * x for k, x in enumerate(terms)), F.lit(0.0))
+    return scored.groupBy("Year", "Month").agg(
+        F.first("train_legs").alias("train_legs"), F.count(F.lit(1)).alias("test_legs"),
+        F.avg(F.abs(F.col("late_in") - F.col("late_out"))).alias("baseline_mae"), F.avg(F.abs(F.col("late_in") - guess)).alias("mae"))
+
+
 def month_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each flight month's figures as they stood on the first day of every later month, and whether they were final.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows, duckdb_frame
-from tablewright.plans import census, clinical, flights, passengers, text, wine
+from tablewright.plans import cars, census, clinical, flights, passengers, text, wine
 from tablewright.streaming import flights as flight_stream
 
 CASES = [
@@ -28,7 +28,7 @@ CASES = [
     (census, "capital_gain_by_status"), (census, "label_encode"), (census, "prepare_and_enrich"),
     (census, "null_counts"), (clinical, "box_stats"), (wine, "clean_summary"), (passengers, "random_split_job"), (passengers, "frequency_encode"),
     (wine, "clean_stage"), (wine, "exact_split_job"), (wine, "minmax_scale"), (wine, "pairwise_max_job"),
-    (text, "word_count"),
+    (text, "word_count"), (flights, "missed_connections"), (census, "population_estimates"), (cars, "price_check"),
 ]
 
 

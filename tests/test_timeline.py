@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.clean import repeated_records
-from tablewright.operators.timeline import sum_nearby
+from tablewright.operators.timeline import sum_nearby, sums_ahead
 from tablewright.plans.flights import scheduled_minute
 
 
@@ -39,3 +39,22 @@ def test_repeated_records_tell_null_nan_and_zeros_apart(spark):
     got = {tuple(r) for r in repeated_records(df, "id").collect()}
     assert got == {(2, 1, 2), (9, 1, 3), (4, 3, 2), (11, 10, 2)} | {(k, 100, k - 99) for k in range(101, 400)}
     assert repeated_records(df.limit(0), "id").collect() == []
+
+
+@pytest.mark.parametrize("first,last", [(0, 0), (1, 6), (-3, 20), (30, 180)])
+def test_sums_ahead_match_all_pairs(spark, first, last):
+    rng = random.Random(last)
+
+    def some(n: int) -> list[tuple]:
+        return [(rng.choice(["hot", "hot", "a", None]), rng.randrange(-150, 400), rng.choice([None, *map(float, range(9))]), k) for k in range(n)]
+
+    points, asks = some(300), some(200)
+    got = sums_ahead(spark.createDataFrame(points, "g string, at int, place double, n int").repartition(3),
+                     spark.createDataFrame(asks, "g string, at int, place double, id int"), ["g"], first, last, ["n"], "n")
+    added = {r.id: (r.n, r.below) for r in got.groupBy("id").agg(F.sum("n").alias("n"), F.sum("below_n").alias("below")).collect()}
+    assert set(added) == {a[3] for a in asks}
+    for g, at, place, k in asks:
+        near = [p for p in points if p[0] == g and first <= p[1] - at <= last]
+        assert added[k][0] == sum(p[3] for p in near)
+        if place is not None:
+            assert added[k][1] == sum(p[3] for p in near if p[2] is not None and p[2] < place)
