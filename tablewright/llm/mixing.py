@@ -4,8 +4,8 @@ Every source gets a target number of words.  The documents' rates are those clos
 relative entropy, to taking each document once, among all rates that meet the source's
 target.  They have the form ``exp(multiplier * size)``; Newton's method finds the
 multiplier, the one unknown of the convex dual.  Its sums need only how many
-documents have which size, so each source's counts are gathered first and all sources
-are solved in parallel.  Rates are then rounded into whole copies, with the rounding
+documents have which size, so these are counted first.  Each Newton step is then one aggregation
+over the counts, for all sources at once.  Rates are then rounded into whole copies, with the rounding
 error of one document carried to the next smaller one.
 """
 
@@ -24,6 +24,8 @@ from tablewright.session import read_table, reliable_checkpoint
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents that are rounded together.
 GROUP_DOCUMENTS = 2_000
+#: Newton steps at most; about ten are needed.
+NEWTON_STEPS = 100
 #: A table of sources with at most this many rows may be copied to every executor.
 BROADCAST_SOURCES = 10_000
 
@@ -63,33 +65,41 @@ def tilt(size: np.ndarray, multiplier: float, mean: float, cap: float) -> np.nda
     return np.exp(np.minimum(multiplier * size / mean, np.log(cap)))
 
 
-def solve_multiplier(size: np.ndarray, count: np.ndarray, target: float, cap: float) -> float:
-    """The multiplier at which the expected words meet ``target``, by Newton's method.
+def solve_multipliers(sizes: DataFrame, sources: DataFrame, cap: float) -> DataFrame:
+    """Adds ``mean`` and ``multiplier`` to the ``sources``, at which the expected words meet each ``target``.
 
-    The expected words rise with the multiplier, so each step also narrows an interval, and
-    a step that would leave it is replaced by its middle.
+    ``sizes`` has the number ``n`` of documents per ``source`` and ``size``.  Every Newton step is one aggregation over it, for
+    all sources at once.  The expected words rise with the multiplier, so each step also narrows an interval; a step that
+    would leave it, or goes too far, is replaced by its middle or by a doubling.  Sums are decimal, so reruns agree.
     """
-    words = size * count
-    mean = words.sum() / max(1, count.sum())
-    if not words.sum() or target <= 0:
-        return -np.inf if target <= 0 else 0.0
-    if target >= cap * words.sum() * (1 - 1e-12):
-        return np.inf
-    low, high, at = -1.0, 1.0, 0.0
-    while (words * tilt(size, low, mean, cap)).sum() > target:
-        low *= 2
-    while (words * tilt(size, high, mean, cap)).sum() < target:
-        high *= 2
-    for _ in range(200):
-        rates = tilt(size, at, mean, cap)
-        miss = (words * rates).sum() - target
-        if abs(miss) <= 1e-9 * target:
+    target, at, low, high = (F.col(c) for c in ("target", "multiplier", "_low", "_high"))
+    words_in_all = F.col("source_size").cast("double")
+    settled = (F.when(target <= 0, F.lit(float("-inf"))).when(target >= cap * words_in_all * (1 - 1e-12), F.lit(float("inf"))))
+    none = F.lit(None).cast("double")
+    state = reliable_checkpoint(sources.withColumns({
+        "mean": F.greatest(words_in_all / F.col("n_docs"), F.lit(1e-9)), "multiplier": F.when(words_in_all > 0, F.coalesce(settled, F.lit(0.0))).otherwise(0.0),
+        "_low": none, "_high": none, "_open": (words_in_all > 0) & settled.isNull()}))
+    few = state.count() <= BROADCAST_SOURCES
+    for _ in range(NEWTON_STEPS):
+        open_ones = state.where("_open")
+        if open_ones.isEmpty():
             break
-        low, high = (low, at) if miss > 0 else (at, high)
-        slope = (words * rates * (rates < cap) * size / mean).sum()
-        step = at - miss / slope if slope > 0 else np.nan
-        at = step if low < step < high else (low + high) / 2
-    return float(at)
+        scaled = at * F.col("size") / F.col("mean")
+        words = F.col("size") * F.col("n") * F.exp(F.least(scaled, F.lit(float(np.log(cap)))))
+        slope = F.when(scaled < float(np.log(cap)), words * F.col("size") / F.col("mean")).otherwise(0.0)
+        current = open_ones.select("source", "mean", "multiplier")
+        sums = null_safe_join(sizes, F.broadcast(current) if few else current, ["source"]).groupBy("source").agg(
+            *[F.sum(x.cast("decimal(38,9)")).cast("double").alias(name) for name, x in (("_words", words), ("_slope", slope))])
+        miss = F.col("_words") - target
+        reach = F.greatest(F.lit(1.0), F.abs(at))
+        newton = F.when(F.col("_slope") > 0, at - miss / F.col("_slope"))
+        inside = (F.abs(newton - at) <= 2 * reach) & F.coalesce(newton > low, F.lit(True)) & F.coalesce(newton < high, F.lit(True))
+        step = F.when(inside, newton).otherwise(F.coalesce((low + high) / 2, F.when(miss > 0, at - reach).otherwise(at + reach)))
+        narrowed = null_safe_join(state, sums, ["source"], "left").withColumns(
+            {"_low": F.when(miss <= 0, at).otherwise(low), "_high": F.when(miss > 0, at).otherwise(high),
+             "_open": F.col("_open") & (F.abs(miss) > 1e-9 * target)})
+        state = reliable_checkpoint(narrowed.withColumn("multiplier", F.when(F.col("_open"), step).otherwise(at)).drop("_words", "_slope"))
+    return state.drop("_low", "_high", "_open")
 
 
 def round_copies(size: np.ndarray, rate: np.ndarray) -> np.ndarray:
@@ -115,19 +125,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], max_repeats: int = 3,
     """
     sized = reliable_checkpoint(docs.select(
         F.col(key).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")))
-    sizes = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
+    sizes = reliable_checkpoint(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
     sources = source_targets(sizes.groupBy("source").agg(
         F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("n_docs")), weights, max_repeats)
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        size, count = pdf["size"].to_numpy(float), pdf["n"].to_numpy(float)
-        mean = (size * count).sum() / count.sum()
-        found = solve_multiplier(size, count, pdf["target"].iloc[0], max_repeats)
-        return pd.DataFrame({"source": pdf["source"].iloc[:1], "multiplier": found, "mean": mean})
-
-    solved = null_safe_join(sizes, sources, ["source"]).groupBy("source").applyInPandas(
-        solve, "source string, multiplier double, mean double")
-    plan = reliable_checkpoint(null_safe_join(sources, solved, ["source"]))
+    plan = solve_multipliers(sizes, sources, max_repeats)
     plan = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
     groups = F.ceil(F.col("n_docs") / F.lit(GROUP_DOCUMENTS))
     grouped = null_safe_join(sized, plan, ["source"]).withColumn(

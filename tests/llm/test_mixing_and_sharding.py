@@ -70,13 +70,24 @@ def test_mix_of_odd_texts_and_no_rows(spark):
     assert M.mix_sources(docs.where("doc_id < 0"), [1.0]).collect() == []
 
 
-def test_multiplier_meets_its_target():
-    size, count = np.array([0.0, 5, 50, 2000]), np.array([3.0, 10, 10, 2])
-    total = (size * count).sum()
-    for share in (0.01, 0.5, 1.0, 1.7, 2.99):
-        at = M.solve_multiplier(size, count, share * total, 3)
-        rates = M.tilt(size, at, total / count.sum(), 3)
-        assert (size * count * rates).sum() == pytest.approx(share * total, rel=1e-6)
+def test_multipliers_meet_their_targets(spark):
+    """All sources at once, against bisection; a null source, one without words and one at the cap included."""
+    sizes = np.array([0.0, 5, 50, 2000])
+    count = np.array([3, 10, 10, 2])
+    total = int((sizes * count).sum())
+    shares = {"low": 0.01, None: 0.5, "same": 1.0, "more": 1.7, "high": 2.99, "cap": 3.0, "none": 0.0}
+    rows = [(s, int(x), int(n)) for s in shares for x, n in zip(sizes, count)] + [("empty", 0, 4)]
+    sources = [(s, total, int(count.sum()), share * total) for s, share in shares.items()] + [("empty", 0, 4, 0.0)]
+    got = {r.source: r for r in M.solve_multipliers(spark.createDataFrame(rows, "source string, size long, n long"), spark.createDataFrame(
+        sources, "source string, source_size long, n_docs long, target double"), 3).collect()}
+    assert (got["cap"].multiplier, got["none"].multiplier, got["empty"].multiplier) == (np.inf, -np.inf, 0)
+    for source in ("low", None, "same", "more", "high"):
+        low, high = -1e4, 1e4
+        for _ in range(200):
+            middle = (low + high) / 2
+            words = (sizes * count * M.tilt(sizes, middle, total / count.sum(), 3)).sum()
+            low, high = (middle, high) if words < shares[source] * total else (low, middle)
+        assert got[source].multiplier == pytest.approx(low, rel=1e-5, abs=1e-7)
 
 
 def test_shards_of_odd_texts(spark):

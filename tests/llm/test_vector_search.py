@@ -58,7 +58,7 @@ def test_fewer_vectors_than_asked_for_and_none(spark):
 def test_search_stops_before_the_last_segment():
     """Vectors with one large component each are settled by the first segment."""
     rng = np.random.default_rng(1)
-    vectors = rng.integers(-1, 2, (400, 8)).astype(np.int32)
+    vectors = rng.integers(-1, 2, (400, 8)).astype(np.int64)
     vectors[np.arange(400), rng.integers(0, 8, 400)] = rng.integers(3000, 9000, 400)
     segments, slots, columns = V.impact_order(vectors)
     broken = columns.copy()
@@ -66,3 +66,23 @@ def test_search_stops_before_the_last_segment():
     ids = np.arange(400)
     same = [V.best_in_block(ids, vectors, (segments, slots, c), ids[:9], vectors[:9], 3) for c in (columns, broken)]
     assert all((a == b).all() for a, b in zip(*same))
+
+
+def test_large_components_are_exact(spark):
+    rows = [(k, [3e5 + k, -4e5, 2.0 ** -6 * k]) for k in range(60)] + [(100, [1e15, 3.0, 1.0]), (101, [1e300, 0.0, 0.0]), (103, [-1e300, 0.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    small = [r for r in rows if r[0] < 100]
+    assert found(V.top_k(df.where("vec_id < 100"), df.where("vec_id = 20 or vec_id = 40"), 5, per_block=20)) == by_brute_force(small, 5, lambda key: key in (20, 40))
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in V.top_k(df, df.where("vec_id in (0, 100)"), 70).collect()}
+    assert got[0, 1] == (100, V.LARGEST) and got[0, 2] == (101, V.LARGEST) and got[0, 62] == (103, -V.LARGEST)
+    assert got[100, 1] == (0, V.LARGEST)
+
+
+def test_floor_ends_the_search_of_a_block():
+    """A block whose vectors cannot reach what was found elsewhere gives nothing, after its first segment."""
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-40, 40, (300, 8))
+    segments, slots, columns = V.impact_order(vectors)
+    columns = np.where(np.arange(len(columns)) < segments[1], columns, 99)  # any later segment would fail
+    query, _, _ = V.best_in_block(np.arange(300), vectors, (segments, slots, columns), np.array([-1]), vectors[:1], 3, np.array([10**6]))
+    assert not len(query)
