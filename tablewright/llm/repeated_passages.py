@@ -42,8 +42,8 @@ PIECES_PER_CELL = 2_000
 SHALLOW_WORDS = 6
 #: A table of pieces or ranges with at most this many rows may be copied to every executor.
 BROADCAST_ROWS = 500_000
-#: So are the texts' repeated anchors up to this number, 40 MB of them.
-BROADCAST_ANCHORS = 5_000_000
+#: So are the texts' repeated anchors up to this number, 40 MB of them, and the places of pieces to sort, 44 MB of them.
+BROADCAST_ANCHORS, BROADCAST_PLACES = 5_000_000, 2_000_000
 
 _PIECE = "start int, end int, length int, lead int, copies int, anchor long, piece long"
 
@@ -237,6 +237,21 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def piece_bodies(docs: DataFrame, heads: DataFrame, key: str, text: str) -> DataFrame:
+    """``doc_id, start, lead, anchor, once, crowded, body``: the bytes of the pieces in ``heads``.
+
+    A text's pieces are packed into a few arrays, so that many of them can be sent to the texts before these must be shuffled.
+    """
+    fields = ["start", "length", "lead", "anchor", "once", "crowded"]
+    few = heads.count() <= BROADCAST_PLACES
+    places = heads.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct(*fields)).alias("_all")).select(
+        "_id", *[F.col("_all")[c].alias(c) for c in fields])
+    both = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("binary").alias("_body")).join(
+        F.broadcast(places) if few else places, F.col("doc_id") == F.col("_id"))
+    each = both.select("doc_id", "_body", F.explode(F.arrays_zip(*fields)).alias("_piece")).select("doc_id", "_body", "_piece.*")
+    return each.select("doc_id", "start", "lead", "anchor", "once", "crowded", F.expr("substring(_body, start + 1, length)").alias("body"))
+
+
 def repeated_ranges(docs: DataFrame, staging: Staging, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, start, end``: byte ranges, possibly overlapping, that make up all repeated passages."""
     pieces = staging.keep(document_pieces(docs, repeated_anchors(docs, key, text, staging), key, text))
@@ -247,30 +262,29 @@ def repeated_ranges(docs: DataFrame, staging: Staging, key: str = "doc_id", text
 
     heads = counted.where("mixed and id = head")
     crowded = heads.groupBy("anchor").agg(F.count(F.lit(1)).alias("around")).where(F.col("around") > CROWD)
-    heads = small(reliable_checkpoint(heads.join(crowded, "anchor", "left")))
-    body = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("binary").alias("_body"))
-    heads = reliable_checkpoint(body.join(heads, "doc_id").select(
-        "doc_id", "start", "lead", "anchor", "n", "around", F.expr("substring(_body, start + 1, length)").alias("body")))
+    heads = staging.keep(heads.join(crowded, "anchor", "left").select(
+        "doc_id", "start", "length", "lead", "anchor", (F.col("n") == 1).alias("once"), F.col("around").isNotNull().alias("crowded")))
+    heads = staging.keep(piece_bodies(docs, heads, key, text))
 
-    few = heads.where("around is null")
+    few = heads.where("not crowded")
     cells = max(1, -(-few.count() // PIECES_PER_CELL))
 
     def sort(pdf: pd.DataFrame) -> pd.DataFrame:
         before, after = shared_reach(pdf["anchor"].tolist(), pdf["lead"].tolist(), pdf["body"].tolist())
         place = pdf["start"] + pdf["lead"]
         out = pd.DataFrame({"doc_id": pdf["doc_id"], "start": place - before, "end": place + after})
-        return out[(np.array(after) > 0) & (pdf["n"].to_numpy() == 1)]
+        return out[(np.array(after) > 0) & pdf["once"].to_numpy(bool)]
 
     kind = docs.schema[key].dataType.simpleString()
     sorted_out = few.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(cells))).applyInPandas(
         sort, f"doc_id {kind}, start int, end int")
 
-    strings = heads.where("around is not null").select(
-        "doc_id", "start", "n", "body", F.posexplode(F.expr(f"sequence(1, length(body) - {SPAN - 1})")).alias("k", "at"))
-    strings = strings.select("doc_id", "n", (F.col("start") + F.col("k")).alias("start"),
+    strings = heads.where("crowded").select(
+        "doc_id", "start", "once", "body", F.posexplode(F.expr(f"sequence(1, length(body) - {SPAN - 1})")).alias("k", "at"))
+    strings = strings.select("doc_id", "once", (F.col("start") + F.col("k")).alias("start"),
                              F.sha2(F.expr(f"substring(body, at, {SPAN})"), 256).alias("string"))
     again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    split_up = strings.where("n = 1").join(again, "string", "left_semi").select(
+    split_up = strings.where("once").join(again, "string", "left_semi").select(
         "doc_id", "start", (F.col("start") + SPAN).alias("end"))
     return copied.union(sorted_out).union(split_up)
 
