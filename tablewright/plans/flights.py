@@ -494,23 +494,16 @@ def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
         # The first moment after departure at which the clock shows the scheduled arrival.
         "arrives", F.col("leaves") + 1 + F.pmod(clock_minute(F.col("CRSArrTime")) - F.col("leaves") - 1, F.lit(1440)))
     onward = timed.select("UniqueCarrier", F.col("Origin").alias("airport"), F.col("Dest").alias("other"), F.col("leaves").alias("at"),
-                          F.when(~cancelled, F.col("leaves") + present_value(legs, "DepDelay")).alias("place"), cancelled.cast("long").alias("cancelled"))
-    onward = onward.groupBy("UniqueCarrier", "airport", "other", "at", "place").agg(
-        F.count(F.lit(1)).alias("legs"), F.sum("cancelled").alias("cancelled"), F.count("place").alias("timed"))
-    arriving = timed.where("arrives is not null").groupBy(
+                          F.when(~cancelled, F.col("leaves") + present_value(legs, "DepDelay")).alias("place"), F.lit(1).alias("legs"), cancelled.cast("long").alias("cancelled"))
+    onward = onward.withColumn("timed", F.col("place").isNotNull().cast("long"))
+    arriving = timed.where("arrives is not null").select(
         "UniqueCarrier", F.col("Dest").alias("airport"), F.col("Origin").alias("other"), F.col("arrives").alias("at"),
-        F.when(~lost, F.col("arrives") + present_value(legs, "ArrDelay") + CHANGE_MINUTES).alias("place"), lost.alias("lost")).agg(
-        F.count(F.lit(1)).alias("times"))
-    anywhere = F.lit(None).cast("string")
-    onward = onward.withColumn("other", F.explode(F.array(anywhere, "other")))
-    arriving = arriving.withColumn("_to", F.explode(F.array(
-        F.struct(anywhere.alias("other"), F.col("times")), F.struct(F.col("other"), (-F.col("times")).alias("times"))))).withColumns(
-        {"other": F.col("_to.other"), "times": F.col("_to.times")}).drop("_to")
-    found = sums_ahead(onward, arriving, ["UniqueCarrier", "airport", "other"], *CONNECTION_MINUTES, ["legs", "cancelled", "timed"], "timed")
+        F.when(~lost, F.col("arrives") + present_value(legs, "ArrDelay") + CHANGE_MINUTES).alias("place"), lost.alias("lost"))
+    found = sums_ahead(onward, arriving, ["UniqueCarrier", "airport"], *CONNECTION_MINUTES, ["legs", "cancelled", "timed"], "timed", unlike="other")
     known = F.col("place").isNotNull()
     missed = F.when(F.col("lost"), F.col("legs")).otherwise(F.col("cancelled") + F.when(known, F.col("below_timed")).otherwise(0))
     unknown = F.when(F.col("lost"), 0).otherwise(F.col("legs") - F.col("cancelled") - F.when(known, F.col("timed")).otherwise(0))
-    return found.groupBy("airport", "UniqueCarrier").agg(*[F.sum(F.col("times") * n).alias(name) for name, n in (
+    return found.groupBy("airport", "UniqueCarrier").agg(*[F.sum(n).alias(name) for name, n in (
         ("connections", F.col("legs")), ("missed", missed), ("unknown", unknown))]).where("connections > 0")
 
 

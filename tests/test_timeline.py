@@ -58,3 +58,20 @@ def test_sums_ahead_match_all_pairs(spark, first, last):
         assert added[k][0] == sum(p[3] for p in near)
         if place is not None:
             assert added[k][1] == sum(p[3] for p in near if p[2] is not None and p[2] < place)
+
+
+def test_sums_ahead_leave_out_points_like_the_ask(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice(["hot", "a"]), rng.choice("xyz"), rng.randrange(-300, 300), rng.choice([None, 1.0, 2.0, 3.0]), k) for k in range(400)]
+    df = spark.createDataFrame(rows, "g string, other string, at int, place double, n int")
+    got = {r.n: (r.total, r.below_total) for r in sums_ahead(df.withColumn("total", F.col("n")), df, ["g"], 5, 40, ["total"], "total", unlike="other").collect()}
+    assert len(got) == len(rows)
+    for g, other, at, place, n in rows:
+        near = [p for p in rows if p[0] == g and p[1] != other and 5 <= p[2] - at <= 40]
+        assert got[n] == (sum(p[4] for p in near), sum(p[4] for p in near if place and p[3] and p[3] < place))
+
+
+def test_sums_ahead_send_each_ask_once(spark):
+    # At one time and place, as at a busy airport: an ask must not be copied for each part of the time that it covers.
+    df = spark.range(500).select(F.lit("g").alias("g"), F.lit(7).alias("at"), F.lit(1.0).alias("place"), F.lit(1).alias("n"))
+    assert sums_ahead(df, df.drop("n"), ["g"], 0, 150, ["n"], "n").agg(F.count("*"), F.min("n"), F.max("n")).first() == (500, 500, 500)
