@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from tablewright.operators.profile import distinct_counts
 from tablewright.plans import flights
 
 
@@ -51,3 +52,12 @@ def test_noise_perturb_laws(spark, tables_mid):
         assert abs(d.mean()) <= 4 * 1.2 / np.sqrt(m)
         assert abs(d.std(ddof=1) - 1.2) <= 0.05 * 1.2
     assert np.allclose(noisy["Alcohol"].fillna(0).to_numpy(), again["Alcohol"].fillna(0).to_numpy())
+
+
+def test_exact_distinct_counts_by_type_in_narrow_rows(spark):
+    nan = float("nan")
+    rows = [(1, 0.0, "a", None), (1, -0.0, "A", None), (2, nan, "a ", None), (None, 1.5, None, None), (2, 1.5, "1", None)]
+    counts = distinct_counts(spark.createDataFrame(rows, "i int, `d(x` double, s string, none long"))
+    assert {tuple(r) for r in counts.collect()} == {("i", 2), ("d(x", 2), ("s", 4), ("none", 0)}
+    # An Expand would copy every row once per column, with room for all columns in each copy.
+    assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()
