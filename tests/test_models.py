@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators import models as M
 from tablewright.plans import clinical, passengers, wine
 
 
@@ -76,3 +77,11 @@ def test_model_family_accuracy_floor(spark, tables_mid):
     for r in rows:
         major = max(ones[r.model], test_total[r.model] - ones[r.model]) / test_total[r.model]
         assert r.accuracy >= major - 0.02
+
+
+def test_wide_vectors_are_spread_over_tasks(spark):
+    rows = spark.range(0, 20_000, 1, 1)
+    # 20,000 vectors of 100 doubles take 16 MB.
+    sizes = M.spread_for_vectors(rows, 20_000, 100, 1 << 20).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 20_000 and max(r["count"] for r in sizes) * 800 < 1.1 * (1 << 20)
+    assert M.spread_for_vectors(rows, 1_000, 100, 1 << 20) is rows
