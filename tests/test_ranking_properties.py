@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tablewright.operators import ranking
 from tablewright.operators.ranking import exact_quantiles_from_counts, global_rank, running_total
 
 rows = st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=60)
@@ -45,3 +46,11 @@ def test_global_rank_is_a_sorted_permutation(spark, values, parts):
     assert sorted(r["rank"] for r in ranked) == list(range(1, len(values) + 1))
     in_rank_order = [r.v for r in sorted(ranked, key=lambda r: r["rank"])]
     assert in_rank_order == sorted(values)
+
+
+def test_many_groups_are_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BROADCAST_GROUPS", 5)
+    rows = spark.range(40).select((F.col("id") % 20).alias("g"), "id")
+    joined = ranking.with_group_values(rows, rows.groupBy("g").agg(F.max("id").alias("last")), ["g"])
+    assert {(r.id, r.last) for r in joined.collect()} == {(i, i % 20 + 20) for i in range(40)}
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
