@@ -5,6 +5,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml import Pipeline, Transformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from tablewright.operators import models as M
@@ -85,3 +89,22 @@ def test_wide_vectors_are_spread_over_tasks(spark):
     sizes = M.spread_for_vectors(rows, 20_000, 100, 1 << 20).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in sizes) == 20_000 and max(r["count"] for r in sizes) * 800 < 1.1 * (1 << 20)
     assert M.spread_for_vectors(rows, 1_000, 100, 1 << 20) is rows
+
+
+def test_tuning_runs_the_features_once_per_fold(spark):
+    class Counted(Transformer):
+        runs = 0
+
+        def _transform(self, dataset):
+            Counted.runs += 1
+            return dataset
+
+    data = spark.range(0, 400, 1, 2).select(F.col("id").cast("double").alias("x"), (F.col("id") * 37 % 400 < F.col("id")).cast("double").alias("label")).persist()
+    lr = LogisticRegression(maxIter=5)
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0, 10.0]).build()
+    metric = BinaryClassificationEvaluator()
+    _, means, stds = M.tune(M.FeaturesThenModel(Pipeline(stages=[Counted(), M.assembler(["x"])]), lr), grid, data, metric, folds=3, seed=1)
+    # Each fold's training rows and held-out rows, and all rows for the last fit.  Pipelines also run a stage for those behind it while fitting.
+    assert Counted.runs <= 3 * 3 + 2
+    plain = CrossValidator(estimator=Pipeline(stages=[M.assembler(["x"]), lr]), estimatorParamMaps=grid, evaluator=metric, numFolds=3, seed=1).fit(data)
+    assert means == pytest.approx(plain.avgMetrics, abs=1e-9) and stds == pytest.approx(plain.stdMetrics, abs=1e-9)
