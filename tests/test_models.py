@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import pytest
 from pyspark.ml import Pipeline, Transformer
@@ -108,3 +109,11 @@ def test_tuning_runs_the_features_once_per_fold(spark):
     assert Counted.runs <= 3 * 3 + 2
     plain = CrossValidator(estimator=Pipeline(stages=[M.assembler(["x"]), lr]), estimatorParamMaps=grid, evaluator=metric, numFolds=3, seed=1).fit(data)
     assert means == pytest.approx(plain.avgMetrics, abs=1e-9) and stds == pytest.approx(plain.stdMetrics, abs=1e-9)
+
+
+def test_exams_read_as_one_portion_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(M, "spread_for_vectors", partial(M.spread_for_vectors, task_bytes=1 << 10))
+    values = [(F.col("id") % 5).cast("double").alias(c) for c in [*clinical.TRAINING_COLUMNS[1:], "smoke"]]
+    table = clinical.build_training_features(spark.range(0, 400, 1, 1).select(F.col("id").alias("record_no"), *values))
+    sizes = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 200
