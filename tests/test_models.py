@@ -7,7 +7,7 @@ from functools import partial
 
 import pytest
 from pyspark.ml import Pipeline, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
@@ -117,3 +117,17 @@ def test_exams_read_as_one_portion_are_spread(spark, monkeypatch):
     table = clinical.build_training_features(spark.range(0, 400, 1, 1).select(F.col("id").alias("record_no"), *values))
     sizes = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 400 and max(sizes) < 200
+
+
+def test_deep_forest_keeps_places_and_grows_the_same_trees(spark):
+    rows = spark.range(0, 600, 1, 3).select(
+        *[F.pmod(F.hash("id", F.lit(k)), F.lit(50)).cast("double").alias(f"x{k}") for k in range(4)]).withColumn(
+        "label", (F.col("x0") * F.col("x1") > F.col("x2") * 20).cast("double"))
+    data = M.assembler(["x0", "x1", "x2", "x3"]).transform(rows).persist()
+    grown = []
+    for forest in (M.deep_forest(7), RandomForestClassifier(seed=7)):
+        model = forest.setNumTrees(8).setMaxDepth(8).fit(data)
+        grown.append([tree.toDebugString.split("\n", 1)[1] for tree in model.trees])
+    data.unpersist()
+    assert M.deep_forest(7).getCacheNodeIds()
+    assert grown[0] == grown[1]
