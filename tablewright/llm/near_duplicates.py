@@ -224,7 +224,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "
     met = reliable_checkpoint(members.join(shared, "band"))
     fame = met.groupBy("doc_id").agg(F.sum("n").alias("fame"))
     hubs = met.join(fame, "doc_id").groupBy("band").agg(F.max(F.struct("fame", "doc_id"))["doc_id"].alias("hub"))
-    pairs = met.join(hubs, "band").where("hub != doc_id").select(
+    met = reliable_checkpoint(met.join(hubs, "band"))
+    pairs = met.where("hub != doc_id").select(
         F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct()
     likely = (pairs.join(signatures.alias("x"), F.col("a") == F.col("x.doc_id"))
               .join(signatures.alias("y"), F.col("b") == F.col("y.doc_id"))
@@ -233,7 +234,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "
     groups = connected_components(links)
 
     # Keys whose classes are not all in one component yet: compare across components.
-    placed = met.where("n > 2").join(hubs, "band").join(groups, F.col("doc_id") == F.col("id"), "left").select(
+    placed = met.where("n > 2").join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "band", "hub", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("band").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")

@@ -8,9 +8,10 @@ from collections import defaultdict
 import pytest
 from texts import documents, doubled, odd_texts, prose, spaced
 
+from tablewright.llm import components
 from tablewright.llm import near_duplicates as N
 from tablewright.llm.components import connected_components
-from tablewright.session import read_table
+from tablewright.session import read_table, reliable_checkpoint
 
 
 def groups_by_brute_force(rows: list[tuple[int, str | None]], n: int) -> dict[int, tuple[int, int]]:
@@ -107,6 +108,27 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**{k: 100 for k in range(100, 161)}, 5: 5, **{k: 5 for k in range(200, 260)}, 900: 5}
 
 
+def test_components_shuffle_the_links_once_per_step(spark, monkeypatch):
+    """Each shuffle leaves files for every partition, however few links there are."""
+    shuffles = []
+
+    def counted(df):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return reliable_checkpoint(df)
+
+    monkeypatch.setattr(components, "reliable_checkpoint", counted)
+    rng = random.Random(3)
+    links = [(rng.randrange(400), rng.randrange(400)) for _ in range(220)] * 2
+    root = {x: x for link in links for x in link if link[0] != link[1]}
+    for _ in root:
+        for a, b in links:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+    rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(rows) == len(root) and {r.id: r.component for r in rows} == root
+    assert shuffles and max(shuffles) == 2
+
+
 def test_long_words_that_differ_are_not_copies(spark):
     docs = documents(spark, [w for n in (6, 8, 10, 12) for w in doubled(n)])
     assert all(r.kept for r in N.near_duplicates(docs).collect())
